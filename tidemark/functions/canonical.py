@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.functions.shipping import ship_by_value
+
 
 def canonical_text(obj) -> str:
     return json.dumps(obj, sort_keys=True, separators=(",", ":"), ensure_ascii=True)
@@ -60,3 +62,6 @@ def json_quote(c: Column) -> Column:
     quotes or backslashes is quoted in the JVM; only other values go through Python."""
     plain = c.rlike(r'^[\x20-\x7e]*$') & ~c.rlike(r'["\\]')
     return F.when(plain, F.concat(F.lit('"'), c, F.lit('"'))).otherwise(_json_quote(c))
+
+
+ship_by_value(__name__)
