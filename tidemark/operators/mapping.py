@@ -88,8 +88,10 @@ def _maybe_broadcast(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if n <= BROADCAST_XREF_ROWS else df
 
 
-def apply_mappings(df: DataFrame, mappings: list[Mapping], xref: DataFrame | None = None) -> DataFrame:
-    """Map every row of df to the target fields (see module doc)."""
+def apply_mappings(df: DataFrame, mappings: list[Mapping], xref: DataFrame | None = None,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Map every row of df to the target fields (see module doc); ``keep`` source columns are appended
+    unchanged (for ordering or lineage)."""
     final: dict[str, Mapping] = {}
     for m in mappings:
         final[m.target_field] = m
@@ -122,7 +124,7 @@ def apply_mappings(df: DataFrame, mappings: list[Mapping], xref: DataFrame | Non
             src, dtype = col_or_null(df, m.source_field)
             op = m.transform.get("op")
             exprs[m.target_field] = string_op(text_of(src, dtype), op) if op else src
-    return out.select(*[exprs[t].alias(t) for t in final])
+    return out.select(*[exprs[t].alias(t) for t in final], *[F.col(k) for k in keep])
 
 
 def mappings_for(field_mappings: DataFrame, object_name: str) -> list[Mapping]:

@@ -23,10 +23,6 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.snapshots import latest_version, new_version_id, publish, published_versions
 
-RECEIPT_SCHEMA = ("idempotency_key string, job_id string, file_id string, accepted bigint, rejected bigint, "
-                  "first_batch string")
-
-
 def missing_fields(required: list[str]) -> Column:
     """Names of the required fields that are NULL or '' (white space alone is present), in order."""
     return F.filter(
@@ -98,14 +94,16 @@ class Target:
             "accepted", "rejected", F.col(batch_order).cast("string").alias("first_batch"))
         ledger = new_receipts if prior_ledger is None else prior_ledger.unionByName(new_receipts)
 
+        order_names = [f"__o{i}" for i in range(len(line_order))]
         upserts = eff_lines.where(F.col("valid")).select(
-            *self.fields, F.lit(1).alias("__phase"), F.col(batch_order).alias("__b"), *line_order)
+            *self.fields, F.lit(1).alias("__phase"), F.col(batch_order).alias("__b"),
+            *[F.col(c).alias(o) for c, o in zip(line_order, order_names)])
         if prior_state is not None:
-            old = prior_state.select(*self.fields, F.lit(0).alias("__phase"), F.lit(None).cast(
-                upserts.schema["__b"].dataType).alias("__b"), *[F.lit(None).cast(upserts.schema[c].dataType).alias(c)
-                                                                 for c in line_order])
+            # Records already held lose to every line of this load.
+            old = prior_state.select(*self.fields, F.lit(0).alias("__phase"), *[
+                F.lit(None).cast(upserts.schema[c].dataType).alias(c) for c in ["__b", *order_names]])
             upserts = old.unionByName(upserts)
-        state = upsert_latest(upserts, self.key, ["__phase", "__b", *line_order], self.fields)
+        state = upsert_latest(upserts, self.key, ["__phase", "__b", *order_names], self.fields)
         rejects = eff_lines.where(~F.col("valid")).select(
             job.alias("job_id"), *[c for c in lines.columns if c != "idempotency_key"], "missing",
             error_text(F.col("missing")).alias("error"))

@@ -99,8 +99,9 @@ def replay_rejects(target: T.Target, corrected: DataFrame) -> DataFrame:
     """Resubmit corrected rejected lines, one batch per original job under key 'replay-' + job_id, in job_id
     order. ``corrected`` has the rejected lines with job_id. Returns one row per replayed job:
     (job_id, replay_job_id, accepted, rejected)."""
-    lines = corrected.withColumn("idempotency_key", F.concat(F.lit("replay-"), F.col("job_id")))
-    receipts = target.submit(lines.drop("job_id"), "idempotency_key", LINE_ORDER)
+    lines = corrected.withColumn("idempotency_key", F.concat(F.lit("replay-"), F.col("job_id"))).withColumn(
+        "replay_batch", F.col("job_id"))
+    receipts = target.submit(lines.drop("job_id"), "replay_batch", LINE_ORDER)
     return receipts.select(F.expr("substring(idempotency_key, 8)").alias("job_id"),
                            F.col("job_id").alias("replay_job_id"), "accepted", "rejected")
 

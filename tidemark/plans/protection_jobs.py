@@ -148,12 +148,13 @@ def supplier_extract_to_bronze(spark: SparkSession, root: str, keys: P.KeyRing)
     )
 
 
-def supplier_gold(spark: SparkSession, root: str, keys: P.KeyRing, bronze_base: str, version: str) -> DataFrame:
+def supplier_gold(spark: SparkSession, root: str, keys: P.KeyRing, bronze_base: str, version: str,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Decrypt a supplier Bronze version and map it to the target supplier shape (not written)."""
     snap = B.read_bronze(spark, bronze_base, version)
     plain = P.decrypt_by_policy(snap, SUPPLIER_POLICY, keys)
     mappings = M.mappings_for(read_table(spark, root, "field_mappings"), "suppliers")
-    return M.apply_mappings(plain, mappings, read_table(spark, root, "xref_values"))
+    return M.apply_mappings(plain, mappings, read_table(spark, root, "xref_values"), keep)
 
 
 def gold_mapping_write(spark: SparkSession, root: str, keys: P.KeyRing) -> DataFrame:
