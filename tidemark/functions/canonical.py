@@ -13,6 +13,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidemark.functions.shipping import ship_by_value
 
@@ -34,7 +35,7 @@ def audit_canonical_value(action, object_ref, details) -> str | None:
     return canonical_text({"action": action, "details": parsed, "object_ref": object_ref})
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _audit_canonical(action: pd.Series, object_ref: pd.Series, details: pd.Series) -> pd.Series:
     out = [
         audit_canonical_value(
@@ -52,7 +53,7 @@ def audit_canonical(action: Column, object_ref: Column, details: Column) -> Colu
     return _audit_canonical(action, object_ref, details)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _json_quote(values: pd.Series) -> pd.Series:
     return pd.Series([None if v is None else json.dumps(v, ensure_ascii=True) for v in values], dtype=object)
 
