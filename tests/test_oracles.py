@@ -69,3 +69,12 @@ def test_latest_version_keys_and_timestamps_on_odd_rows(spark, odd):
     got = mapping_jobs.invoice_latest_version(spark, odd).select("invoice_id", "last_update_date", "extracted_at")
     sql = f"SELECT invoice_id, last_update_date, extracted_at FROM ({mapping_jobs.LATEST_INVOICES_SQL})"
     assert_same(got, duck(odd), sql)
+
+
+def test_estimated_distinct_counts_within_five_percent(spark):
+    root = os.path.join(data_root(), "sf0.01")
+    est = {r["column_name"]: r["approx_distinct"] for r in profile_jobs.profile_columns_approx(spark, root).collect()}
+    exact = {r["column_name"]: r["distinct_values"] for r in profile_jobs.profile_columns(spark, root).collect()}
+    assert est.keys() == exact.keys()
+    for c, n in exact.items():
+        assert abs(est[c] - n) <= 0.05 * n, (c, est[c], n)

@@ -40,20 +40,39 @@ def _as_text(c: Column, t: DataType) -> Column:
     return c.cast("string")
 
 
+def distinct_counts(df: DataFrame, exact: bool = True) -> DataFrame:
+    """(column_name, distinct_values) of every column: distinct non-NULL values.
+
+    Values are unpivoted to (column, value) pairs so the work is one grouping keyed by column instead of one
+    distinct aggregate per column. Exact counts group on the value's text (NaN is one value); estimates keep
+    one HyperLogLog++ sketch per column over a 64-bit hash of the value (relative standard deviation 1%).
+    """
+    names = [f.name for f in df.schema.fields]
+    if exact:
+        pairs = F.array(*[F.struct(F.lit(i).alias("c"), F.col(f"`{n}`").cast("string").alias("v"))
+                          for i, n in enumerate(names)])
+        vals = df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct()
+        counts = vals.groupBy("c").agg(F.count(F.lit(1)).alias("d"))
+    else:
+        pairs = F.array(*[F.struct(F.lit(i).alias("c"), F.xxhash64(F.col(f"`{n}`")).alias("h"),
+                                   F.col(f"`{n}`").isNotNull().alias("present")) for i, n in enumerate(names)])
+        vals = df.select(F.inline(pairs)).where(F.col("present"))
+        counts = vals.groupBy("c").agg(F.approx_count_distinct("h", APPROX_RSD).alias("d"))
+    idx = df.sparkSession.createDataFrame([(i, n) for i, n in enumerate(names)], "c int, column_name string")
+    return idx.join(counts, "c", "left").select("column_name", F.coalesce(F.col("d"), F.lit(0)).cast("long")
+                                                 .alias("distinct_values"))
+
+
 def profile(df: DataFrame, exact_distinct: bool = True) -> DataFrame:
     """One row per column of df: (column_name, rows, nulls, empties, distinct_values, min_value, max_value,
-    max_length); with ``exact_distinct=False`` the distinct count is an HyperLogLog++ estimate
-    (``approx_distinct``, relative standard deviation 1%) and no extra distinct shuffle is needed."""
+    max_length); with ``exact_distinct=False`` the distinct count is a HyperLogLog++ estimate
+    (``approx_distinct``, relative standard deviation 1%)."""
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
         c, t = F.col(f"`{f.name}`"), f.dataType
         aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
         aggs.append((F.count_if(c == "") if isinstance(t, StringType) else F.lit(0).cast("long")).alias(f"e{i}"))
-        if exact_distinct:
-            aggs.append(F.count_distinct(c).alias(f"d{i}"))
-        else:
-            aggs.append(F.approx_count_distinct(c, APPROX_RSD).alias(f"d{i}"))
         aggs.append(F.min(_comparable(c, t)).alias(f"lo{i}"))
         aggs.append(F.max(_comparable(c, t)).alias(f"hi{i}"))
         aggs.append((F.max(F.char_length(c)) if isinstance(t, StringType) else F.lit(None).cast("int")).alias(f"l{i}"))
@@ -61,14 +80,16 @@ def profile(df: DataFrame, exact_distinct: bool = True) -> DataFrame:
     rows = [
         F.struct(
             F.lit(f.name).alias("column_name"), F.col("__rows").alias("rows"), F.col(f"n{i}").alias("nulls"),
-            F.col(f"e{i}").cast("long").alias("empties"), F.col(f"d{i}").cast("long").alias("distinct_values"),
+            F.col(f"e{i}").cast("long").alias("empties"),
             _as_text(F.col(f"lo{i}"), f.dataType).alias("min_value"),
             _as_text(F.col(f"hi{i}"), f.dataType).alias("max_value"),
             F.col(f"l{i}").cast("int").alias("max_length"),
         )
         for i, f in enumerate(fields)
     ]
-    out = one.select(F.inline(F.array(*rows)))
+    basic = one.select(F.inline(F.array(*rows)))
+    out = basic.join(distinct_counts(df, exact_distinct), "column_name").select(
+        "column_name", "rows", "nulls", "empties", "distinct_values", "min_value", "max_value", "max_length")
     if not exact_distinct:
         out = out.withColumn("approx_distinct", F.col("distinct_values").cast("double")).drop("distinct_values")
     return out

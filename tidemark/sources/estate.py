@@ -4,11 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Tables that grow with the estate; configuration tables (rules, mappings, cross-references) stay small.
+GROWING_TABLES = {"ap_suppliers", "ap_invoices", "target_records", "load_submissions", "audit_log",
+                  "column_catalog", "extract_statements"}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """df spread over at least the session's default parallelism.
+
+    A scan has one task per file split, and a file with few row groups gives few splits however large its
+    rows are. When a growing table scans into fewer tasks than there are cores, a round-robin repartition
+    lets every core work on it. A large table already scans into many more splits than cores, and is left
+    alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table `name` of the estate at `root` with the schema stored in its files."""
-    return spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if name in GROWING_TABLES else df
