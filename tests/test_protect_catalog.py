@@ -159,3 +159,14 @@ def test_mapping_semantics(spark):
         M.apply_mappings(src, maps, conflicting).collect()
     with pytest.raises(ValueError):
         M.Mapping("a", "b", "one_to_many")
+
+
+def test_refused_statement_reads_nothing(spark):
+    from tidemark.sources import jdbc
+
+    # The URL names no reachable source: a refused statement must fail before any connection is tried.
+    with pytest.raises(ValueError, match="refused"):
+        jdbc.extract(spark, "jdbc:nowhere:test", "SELECT 1 FROM t; DROP TABLE t")
+    with pytest.raises(ValueError, match="refused"):
+        jdbc.extract(spark, "jdbc:nowhere:test", "DELETE FROM AP_SUPPLIERS")
+    assert jdbc.screen(spark, "SELECT * FROM AP_SUPPLIERS")
