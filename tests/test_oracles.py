@@ -38,6 +38,7 @@ CASES = [
     (reconcile_jobs.target_read_back, reconcile_jobs.TARGET_READ_BACK_SQL),
     (reconcile_jobs.control_totals, reconcile_jobs.CONTROL_TOTALS_SQL),
     (reconcile_jobs.invoice_target_drift, reconcile_jobs.INVOICE_TARGET_DRIFT_SQL),
+    (reconcile_jobs.supplier_target_drift, reconcile_jobs.SUPPLIER_TARGET_DRIFT_SQL),
 ]
 
 # Jobs that keep one of several rows tied on the version timestamps: the odd copy has such ties between rows

@@ -185,3 +185,24 @@ SELECT record_key, CASE WHEN n IS NULL THEN 'missing' WHEN NOT in_s THEN 'unexpe
                         ELSE 'amount_changed' END AS drift, source_amount, target_amount
 FROM j WHERE n IS NULL OR NOT in_s OR n >= 2 OR source_amount IS DISTINCT FROM target_amount
 """
+
+
+def supplier_target_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Every supplier number whose target state differs from the source: missing (source only), unexpected
+    (target only) or duplicated (held by two or more target records). Source numbers are stripped of
+    surrounding white space; target keys are compared exactly as stored."""
+    src = read_table(spark, root, "ap_suppliers").select(
+        strip_ws(F.col("segment1")).alias("record_key"), F.lit(None).cast("decimal(18,2)").alias("amount")).distinct()
+    tgt = read_table(spark, root, "target_records").where(F.col("object_name") == "suppliers").select(
+        "record_key", "target_id", F.lit(None).cast("decimal(18,2)").alias("amount"))
+    return R.key_drift(src, tgt).select("record_key", "drift")
+
+
+SUPPLIER_TARGET_DRIFT_SQL = f"""
+WITH s AS (SELECT DISTINCT trim(segment1, {WS_SQL}) AS record_key FROM ap_suppliers),
+t AS (SELECT record_key, count(*) AS n FROM target_records WHERE object_name = 'suppliers' GROUP BY record_key)
+SELECT coalesce(s.record_key, t.record_key) AS record_key,
+       CASE WHEN t.n IS NULL THEN 'missing' WHEN s.record_key IS NULL THEN 'unexpected' ELSE 'duplicated' END AS drift
+FROM s FULL OUTER JOIN t ON s.record_key = t.record_key
+WHERE t.n IS NULL OR s.record_key IS NULL OR t.n >= 2
+"""
