@@ -129,9 +129,10 @@ def apply_mappings(df: DataFrame, mappings: list[Mapping], xref: DataFrame | Non
 
 def mappings_for(field_mappings: DataFrame, object_name: str) -> list[Mapping]:
     """Mapping specs of one target object in mapping_id order (configuration, read to the driver)."""
-    rows = (
-        field_mappings.where(F.col("object_name") == object_name).orderBy("mapping_id").limit(100_000).collect()
-    )
+    from tidemark.sources.estate import config_rows
+
+    rows = config_rows(field_mappings.where(F.col("object_name") == object_name).orderBy("mapping_id"),
+                       "field_mappings")
     return [Mapping.from_json(r["source_field"], r["target_field"], r["kind"], r["transform"]) for r in rows]
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.sources.snapshots import new_version_id
+from tidemark.sources.snapshots import is_published, new_version_id
 
 MAX_RECORDS_PER_FILE = 1_000_000
 
@@ -59,12 +59,9 @@ def file_checksums(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def published_manifest(spark: SparkSession, base: str, version_id: str) -> DataFrame | None:
-    try:
-        return spark.read.json(_manifest_path(base, version_id))
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return None
-        raise
+    if not is_published(spark, base, version_id):
+        return None
+    return spark.read.json(_manifest_path(base, version_id))
 
 
 def write_bronze(spark: SparkSession, base: str, dataset_name: str, df: DataFrame, *, key_version: str,

@@ -31,3 +31,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table `name` of the estate at `root` with the schema stored in its files."""
     df = spark.read.parquet(table_path(root, name))
     return spread(df) if name in GROWING_TABLES else df
+
+
+MAX_CONFIG_ROWS = 100_000
+
+
+def config_rows(df: DataFrame, what: str) -> list:
+    """Rows of a configuration table (rules, mappings), read to the driver as specs. Configuration is
+    small by nature; a table beyond MAX_CONFIG_ROWS is refused rather than cut."""
+    n = df.count()
+    if n > MAX_CONFIG_ROWS:
+        raise ValueError(f"{what} has {n} rows; configuration beyond {MAX_CONFIG_ROWS} rows is not read to the driver")
+    return df.collect()

@@ -41,15 +41,32 @@ def publish(spark: SparkSession, base: str, version_id: str, info: DataFrame | N
     marker.coalesce(1).write.mode("errorifexists").json(f"{base.rstrip('/')}/_published/{version_id}")
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _committed(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of marker folders matching ``pattern`` whose write committed (their _SUCCESS file exists; a
+    folder alone only means a marker write started)."""
+    fs, p = _fs(spark, f"{pattern}/_SUCCESS")
+    found = fs.globStatus(p)
+    return [] if found is None else [st.getPath().getParent().getName() for st in found]
+
+
 def published_versions(spark: SparkSession, base: str) -> list[str]:
-    """Published version ids, oldest first (markers are small; they are read to the driver)."""
-    try:
-        rows = spark.read.json(f"{base.rstrip('/')}/_published/*").select("version_id").distinct().collect()
-    except Exception as e:  # no marker yet
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return []
-        raise
-    return sorted(r[0] for r in rows)
+    """Published version ids, oldest first (one glob over the committed markers; nothing is read)."""
+    return sorted(_committed(spark, f"{base.rstrip('/')}/_published/*"))
+
+
+def is_published(spark: SparkSession, base: str, version_id: str) -> bool:
+    return bool(_committed(spark, f"{base.rstrip('/')}/_published/{version_id}"))
+
+
+def published_with_prefix(spark: SparkSession, base: str, prefix: str) -> bool:
+    """Whether any published version id starts with ``prefix``."""
+    return bool(_committed(spark, f"{base.rstrip('/')}/_published/{prefix}*"))
 
 
 def latest_version(spark: SparkSession, base: str) -> str | None:
