@@ -106,7 +106,7 @@ def test_upper_lower_use_full_unicode_mapping(spark):
 
 
 def _rows(spark):
-    # A1 fixture: a mixed-type id column lands as text.
+    # Made-up supplier rows; an id column holding both numbers and text lands as text.
     return spark.createDataFrame(
         [("1", "Acme", "IE1", "IE", "2020-01-01"), ("2", "", "IE1", "ZZ", "nope"), ("x", "Globex", "IE3", "US", "2021-05-05")],
         "vendor_id string, vendor_name string, tax_id string, country string, created string")
