@@ -1,7 +1,6 @@
 """Quality rules on small built rows, checked against Python's own parsers and the rule semantics."""
 
 import datetime as dt
-import re
 import time
 
 import pytest
