@@ -170,3 +170,12 @@ def test_refused_statement_reads_nothing(spark):
     with pytest.raises(ValueError, match="refused"):
         jdbc.extract(spark, "jdbc:nowhere:test", "DELETE FROM AP_SUPPLIERS")
     assert jdbc.screen(spark, "SELECT * FROM AP_SUPPLIERS")
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf001, capsys):
+    from tidemark import cli
+
+    assert {"dq_run", "reconcile_run", "stream_control_totals"} <= set(cli.jobs())
+    assert "load_rules" not in cli.jobs()
+    cli.main(["xref_conflicts", sf001])
+    assert "legacy_org" in capsys.readouterr().out
