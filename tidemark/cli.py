@@ -1,6 +1,6 @@
 """Command-line runner: run one job over an estate folder and write its result.
 
-    spark-submit --py-files tidemark.zip -m tidemark.cli dq_run s3a://bucket/estate s3a://bucket/out/dq_run
+    spark-submit --py-files tidemark.zip tidemark/cli.py dq_run s3a://bucket/estate s3a://bucket/out/dq_run
     python -m tidemark.cli --list
 
 Jobs that need keys (encryption, blind indexes, the end-to-end migration) take a KeyRing from the caller's
