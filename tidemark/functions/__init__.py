@@ -1,0 +1 @@
+"""Column expressions: Unicode text handling and parsing grammars, ciphers and keyed hashes, canonical JSON."""
