@@ -4,7 +4,8 @@ A load submits batches of lines. A batch whose idempotency key was used before (
 one) changes nothing and returns the first receipt. Valid lines of the other batches are upserted by key text,
 a later line replacing the whole record; invalid lines are stored as rejects of their job. Batch order and
 "later" are given by ordering columns, so all of it is a pure grouping (``max_by`` per key, ``min`` per
-idempotency key): no batch-by-batch loop.
+idempotency key): no batch-by-batch loop. A load filters the held state by the keys it touches (a broadcast
+anti-join under a checked bound) and adds its own latest records.
 
 Target folder layout (one load = one version, published by a marker written last)::
 
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.snapshots import latest_version, new_version_id, publish, published_versions
 
+# Loads touching at most this many keys broadcast them to filter the held state without a shuffle.
+BROADCAST_KEYS = 5_000_000
+
 def missing_fields(required: list[str]) -> Column:
     """Names of the required fields that are NULL or '' (white space alone is present), in order."""
     return F.filter(
@@ -96,14 +100,19 @@ class Target:
 
         order_names = [f"__o{i}" for i in range(len(line_order))]
         upserts = eff_lines.where(F.col("valid")).select(
-            *self.fields, F.lit(1).alias("__phase"), F.col(batch_order).alias("__b"),
+            *self.fields, F.col(batch_order).alias("__b"),
             *[F.col(c).alias(o) for c, o in zip(line_order, order_names)])
-        if prior_state is not None:
-            # Records already held lose to every line of this load.
-            old = prior_state.select(*self.fields, F.lit(0).alias("__phase"), *[
-                F.lit(None).cast(upserts.schema[c].dataType).alias(c) for c in ["__b", *order_names]])
-            upserts = old.unionByName(upserts)
-        state = upsert_latest(upserts, self.key, ["__phase", "__b", *order_names], self.fields)
+        latest_new = upsert_latest(upserts, self.key, ["__b", *order_names], self.fields)
+        if prior_state is None:
+            state = latest_new
+        else:
+            # Every line of this load beats a held record: keep the held records of untouched keys. The
+            # touched keys are broadcast when their count is under a bound, so the held state is filtered
+            # where it lies instead of being shuffled.
+            touched = latest_new.select(self.key)
+            n = touched.count()
+            side = F.broadcast(touched) if n <= BROADCAST_KEYS else touched
+            state = prior_state.select(*self.fields).join(side, self.key, "left_anti").unionByName(latest_new)
         rejects = eff_lines.where(~F.col("valid")).select(
             job.alias("job_id"), *[c for c in lines.columns if c != "idempotency_key"], "missing",
             error_text(F.col("missing")).alias("error"))
