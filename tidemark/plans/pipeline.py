@@ -29,7 +29,7 @@ def migrate_suppliers(spark: SparkSession, root: str, keys: P.KeyRing, idempoten
     """Run every stage on all supplier rows and return one summary row (see module doc)."""
     # Extract: encrypted, write-once Bronze with manifest.
     bronze_base, version = PJ.supplier_bronze(spark, root, keys)
-    bronze_rows = B.read_bronze(spark, bronze_base, version).count()
+    bronze_rows = int(B.published_manifest(spark, bronze_base, version).select("row_count").first()[0])
 
     # Quality: stored rules of the supplier dataset, results and samples stored per run.
     rules = load_rules(spark, root).get("ap_suppliers", [])
