@@ -57,3 +57,47 @@ def test_strip_matches_str_strip(spark, values):
 def test_blind_index_matches_hmac(spark, values):
     got = _eval(spark, values, lambda c: crypto.blind_index(c, KEY, "d"))
     assert got == [hmac.new(KEY, ("d|" + v.strip().lower()).encode(), "sha256").hexdigest() for v in values]
+
+
+DATE_TEXT = st.one_of(
+    st.text(alphabet=st.sampled_from(list("0123456789-W/ T:")), max_size=12),
+    st.builds(lambda y, m, d, sep: f"{y:04d}{sep}{m:02d}{sep}{d:02d}", st.integers(0, 2100), st.integers(0, 13),
+              st.integers(0, 32), st.sampled_from(["-", ""])),
+    st.builds(lambda y, w, d, sep: f"{y:04d}{sep}W{w:02d}" + ("" if d is None else f"{sep}{d}"),
+              st.integers(1, 2100), st.integers(0, 54), st.one_of(st.none(), st.integers(0, 8)), st.sampled_from(["-", ""])),
+    st.builds(lambda d, m, y: f"{d}/{m}/{y}", st.integers(0, 32), st.integers(0, 13), st.integers(0, 2100)),
+)
+
+
+def _iso_ok(s):
+    try:
+        import datetime as dt
+
+        dt.date.fromisoformat(s)
+        return s.isascii()
+    except ValueError:
+        return False
+
+
+def _dmy_ok(s):
+    import time
+
+    try:
+        t = time.strptime(s, "%d/%m/%Y")
+        return t.tm_year >= 1
+    except ValueError:
+        return False
+
+
+@SETTINGS
+@given(st.lists(DATE_TEXT, min_size=1, max_size=40))
+def test_iso_dates_match_fromisoformat(spark, values):
+    got = _eval(spark, values, lambda c: TX.is_iso_date_text(c, StringType()))
+    assert got == [_iso_ok(v) for v in values]
+
+
+@SETTINGS
+@given(st.lists(DATE_TEXT, min_size=1, max_size=40))
+def test_day_month_year_matches_strptime(spark, values):
+    got = _eval(spark, values, lambda c: TX.parses_with_format(c, StringType(), "%d/%m/%Y"))
+    assert got == [_dmy_ok(v) for v in values]
