@@ -73,3 +73,20 @@ def test_scans_read_only_the_columns_they_need(spark, root):
     plan = plan_of(quality_reports.dq_duplicate_groups(spark, root))
     m = re.search(r"ReadSchema: struct<([^>]*)>", plan)
     assert m and set(f.split(":")[0] for f in m.group(1).split(",")) == {"invoice_num", "vendor_id"}
+
+
+def test_key_bytes_never_appear_in_plans(spark, root):
+    import hashlib
+
+    from tidemark.operators.protect import KeyRing
+    from tidemark.plans import protection_jobs
+
+    # Keys made up for the test.
+    keys = KeyRing(data_key=hashlib.sha256(b"plan-test-data").digest(),
+                   index_key=hashlib.sha256(b"plan-test-index").digest())
+    df = protection_jobs.encrypt_by_policy(spark, root, keys)
+    text = df._jdf.queryExecution().toString().lower()
+    ipad = bytes(b ^ 0x36 for b in keys.index_key.ljust(64, b"\0"))
+    for secret in (keys.data_key, keys.index_key, ipad):
+        assert secret.hex()[:16] not in text
+    assert "subquery" in text
