@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.llm.bpe import encode_and_decode
 from tidemark.llm.minhash import near_duplicates
+from tidemark.llm.packing import pack
+from tidemark.llm.pivots import near_vectors
+from tidemark.llm.token_cache import count_tokens
+from tidemark.session import new_run_dir
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -14,3 +20,26 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least four fifths of their word pairs, with the one to keep."""
     return near_duplicates(_table(spark, sf_dir, "documents"), words=2)
+
+
+def document_token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    coded = encode_and_decode(_table(spark, sf_dir, "documents"))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens."""
+    return pack(_table(spark, sf_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, counted into a new cache."""
+    return count_tokens(_table(spark, sf_dir, "documents"), new_run_dir(spark, "token-counts"))
+
+
+def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of vectors of one label that point almost the same way, with the one to keep."""
+    return near_vectors(_table(spark, sf_dir, "embeddings"))
