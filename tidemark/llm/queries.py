@@ -9,6 +9,8 @@ from tidemark.llm.bpe import encode_and_decode
 from tidemark.llm.minhash import near_duplicates
 from tidemark.llm.packing import pack
 from tidemark.llm.pivots import near_vectors
+from tidemark.llm.risk_rules import apply_rules
+from tidemark.llm.rule_ensemble import score_quality
 from tidemark.llm.token_cache import count_tokens
 from tidemark.session import new_run_dir
 
@@ -43,3 +45,16 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of vectors of one label that point almost the same way, with the one to keep."""
     return near_vectors(_table(spark, sf_dir, "embeddings"))
+
+
+def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quality score per document from rules learnt on two thirds of the labels; the other third is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    scored = score_quality(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"), learn_from=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The counts behind the quality rules for every document, and whether it is kept."""
+    return apply_rules(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
