@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.bpe import encode_and_decode
+from tidemark.llm.line_dedup import LineIndex
 from tidemark.llm.minhash import near_duplicates
 from tidemark.llm.packing import pack
 from tidemark.llm.pivots import near_vectors
@@ -58,3 +59,11 @@ def document_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The counts behind the quality rules for every document, and whether it is kept."""
     return apply_rules(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's line counts and the digest of the text left without lines of earlier documents."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    index = LineIndex(spark, new_run_dir(spark, "line-index"))
+    index.add(docs)
+    return index.cleaned(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
