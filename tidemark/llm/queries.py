@@ -12,6 +12,7 @@ from tidemark.llm.packing import pack
 from tidemark.llm.pivots import near_vectors
 from tidemark.llm.risk_rules import apply_rules
 from tidemark.llm.rule_ensemble import score_quality
+from tidemark.llm.sharding import balanced_shards
 from tidemark.llm.token_cache import count_tokens
 from tidemark.session import new_run_dir
 
@@ -67,3 +68,9 @@ def document_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     index = LineIndex(spark, new_run_dir(spark, "line-index"))
     index.add(docs)
     return index.cleaned(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A place for every document in 24 shards with equal row counts, equal texts together where they fit."""
+    placed = balanced_shards(_table(spark, sf_dir, "documents"), 24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
