@@ -3,8 +3,8 @@
 Every document becomes the set of its word shingles. Documents with equal sets are one node. Universal hash minima
 of the sets are cut into bands, and nodes that agree on a whole band share a bucket. Buckets are resolved with a
 number of comparisons that follows their size: in each round a node is compared with the centre nearest to it by
-signature, nodes already in one component are not compared again, and only what is left apart after the last round
-is compared pair by pair. A link counts only when the full shingle sets reach the similarity asked for.
+signature, and nodes already in one component are not compared again. What is left apart after the last round is
+compared where the rarest shingles allow a link. A link counts only when the full shingle sets reach the similarity asked for.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -28,7 +28,8 @@ WORDS = BANDS * ROWS // 64
 #: Standard errors by which a signature may understate the similarity before a pair is given up.
 SLACK = 5.0
 
-NEAR_DUPLICATE_COLUMNS = ("n_shingles", "component_id", "kept")
+#: Rounds of comparisons with centres before the rest is compared shingle by shingle.
+TURNS = 4
 
 
 def _multipliers() -> tuple[np.ndarray, np.ndarray]:
@@ -94,6 +95,29 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("high", "low")
 
 
+def _possible(sets: DataFrame, percent: int) -> DataFrame:
+    """The (high, low) pairs of different components that can be similar enough, judged by their rarest shingles.
+
+    Shingles are ordered from rare to common. What lies before the first one that two sets share is in one of them only,
+    so its places bound what they have in common. Per shingle, holders of its main component don't meet each other.
+    """
+    every = sets.select("doc", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = every.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    of_doc = Window.partitionBy("doc")
+    placed = every.join(common, "shingle").withColumn("left", F.count(F.lit(1)).over(of_doc) + 1 - F.row_number().over(
+        of_doc.orderBy("holders", "shingle"))).where(100 * F.col("left") >= percent * F.col("n"))
+    placed = stored(placed.select("doc", "component", "n", "left", "shingle"), "rarest")
+    parts = placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("size"))
+    main = parts.groupBy("shingle").agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("size", "component")).alias("main")).where(
+        "parts > 1").select("shingle", F.col("main.component").alias("main"))
+    aside = placed.join(main, "shingle").where("component <> main").select(
+        "shingle", F.col("doc").alias("x"), F.col("component").alias("x_part"), F.col("n").alias("m"), F.col("left").alias("x_left"))
+    most = F.least("left", "x_left")
+    return placed.join(aside, "shingle").where((F.col("component") != F.col("x_part")) & (
+        100 * most >= percent * (F.col("n") + F.col("m") - most))).select(
+        F.greatest("doc", "x").alias("high"), F.least("doc", "x").alias("low")).distinct()
+
+
 def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
     found = labels.select(F.col("node").alias("doc"), "component")
     return members.join(found, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
@@ -147,25 +171,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     most = _most_apart(percent / 100)
     labels = spark.createDataFrame([], "node long, component long")
-    turn, merged = 0, 1
-    while merged:
+    for turn in range(TURNS):
         at = _labelled(members, labels)
         near = at.join(_open_buckets(at, turn), "bucket").where("component <> main").withColumn(
             "apart", _apart("bits", "centre_bits")).where(F.col("apart") <= most)
         pairs = near.groupBy("doc").agg(F.min(F.struct("apart", "centre")).alias("best")).select(
             F.col("doc").alias("high"), F.col("best.centre").alias("low"))
         links = stored(_confirmed(pairs, sets, percent), "links")
-        merged = links.count()
-        if merged:
-            labels = _merge(labels, links)
-        turn += 1
-
-    at = stored(_labelled(members, labels), "apart")
-    open_buckets = _open_buckets(at, turn).select("bucket", "main")
-    aside = at.join(open_buckets, "bucket").where("component <> main").select(
-        "bucket", F.col("doc").alias("x"), F.col("component").alias("x_part"), F.col("bits").alias("x_bits"))
-    pairs = at.join(aside, "bucket").where("component <> x_part").where(_apart("bits", "x_bits") <= most).select(
-        F.greatest("doc", "x").alias("high"), F.least("doc", "x").alias("low")).distinct()
+        if links.isEmpty():
+            break
+        labels = _merge(labels, links)
+
+    at = _labelled(members, labels)
+    left = stored(at.join(_open_buckets(at, TURNS).select("bucket"), "bucket").select("doc", "component").distinct(), "apart")
+    pairs = stored(_possible(sets.join(left, "doc"), percent), "pairs")
     links = stored(_confirmed(pairs, sets, percent), "links")
     if not links.isEmpty():
         labels = _merge(labels, links)
