@@ -38,7 +38,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that an earlier document holds; n_chars follows the text."""
     index = LineIndex(spark, new_run_dir(spark, "line-index"))
     index.add(docs)
-    cleaned = index.cleaned(docs).drop("n_lines", "n_dropped")
+    cleaned = index.cleaned(docs, counts=False)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned

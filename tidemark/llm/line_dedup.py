@@ -108,14 +108,15 @@ class LineIndex:
         """Undo the addition of documents, given with the texts they had. Others are ignored."""
         self._change(docs, id_col, text_col, -1)
 
-    def cleaned(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """docs with the text left after dropping shared lines, and the columns n_lines and n_dropped.
+    def cleaned(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", counts: bool = True) -> DataFrame:
+        """docs with the text left after dropping shared lines, and with `counts` the columns n_lines and n_dropped.
 
         Lines end at line feeds only. A null or empty text is one empty line and comes back empty. Rows without an id
         lose nothing; rows with the same id are one document. All other columns are kept, but for any that are named like
         the new ones.
         """
-        docs = docs.drop("n_lines", "n_dropped")
+        added = [StructField("n_lines", LongType()), StructField("n_dropped", LongType())] if counts else []
+        docs = docs.drop(*(f.name for f in added))
         lines = stored(self._lines(docs, id_col, text_col), "lines")
         asked = lines.select("key").distinct().withColumn("shard", self._shard())
 
@@ -131,18 +132,18 @@ class LineIndex:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, text_col):
-                texts, counts, gone = [], [], []
+                texts, held_lines, gone = [], [], []
                 for text, keys in zip(batch.column(text_at).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()):
                     held, lines = set(keys or ()), (text or "").split("\n")
                     kept = [x for x in lines if line_key(x, min_chars) not in held] if held else lines
                     texts.append("\n".join(kept))
-                    counts.append(len(lines))
+                    held_lines.append(len(lines))
                     gone.append(len(lines) - len(kept))
                 columns = batch.columns[:-1]
                 columns[text_at] = pa.array(texts, pa.string())
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64()), pa.array(gone, pa.int64())],
-                                                 [*names, "n_lines", "n_dropped"])
+                new = [pa.array(held_lines, pa.int64()), pa.array(gone, pa.int64())] if counts else []
+                yield pa.RecordBatch.from_arrays([*columns, *new], [*names, *(["n_lines", "n_dropped"] if counts else [])])
 
         dropped = dropped.withColumnRenamed("doc", "__doc")
         marked = docs.join(dropped, F.col(id_col) == F.col("__doc"), "left").drop("__doc")
-        return marked.mapInArrow(run, StructType([*docs.schema, StructField("n_lines", LongType()), StructField("n_dropped", LongType())]))
+        return marked.mapInArrow(run, StructType([*docs.schema, *added]))

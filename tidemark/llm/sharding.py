@@ -42,7 +42,7 @@ def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     """One row per row of docs: the id, size, text_crc32, shard (from 0) and slot, gapless from 0 within the shard.
 
     size is the text's UTF-8 bytes plus 8. Null texts count as empty and are linked with empty ones. A group of equal texts
-    that is larger than a shard is spread over as few shards as have room. Rows with null or repeated ids are placed
+    that finds no shard with room for all of it fills up one after another. Rows with null or repeated ids are placed
     like others; an empty table gives no rows. Other columns of docs are ignored.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
