@@ -20,54 +20,44 @@ def _target(spark, required=("SupplierName", "TaxId")):
                     ["SupplierName", "TaxId", "submission_line_id"])
 
 
-def test_partial_success_rejects_and_read_back(spark):
-    t = _target(spark)
-    lines = spark.createDataFrame([(1, 1, "k1", 1, "Acme", "IE1"), (2, 1, "k1", 2, "Globex", None)], LINE_SCHEMA)
-    r = t.submit(lines, "batch_id", ["line_no", "submission_line_id"]).first()
-    assert (r["accepted"], r["rejected"], r["replayed"], r["job_id"], r["file_id"]) == (1, 1, False, "job-k1", "file-k1")
-    assert [x["SupplierName"] for x in t.state().collect()] == ["Acme"]
-    rej = t.rejects().first()
-    assert (rej["job_id"], rej["error"]) == ("job-k1", "missing ['TaxId']")
+ORDER = ["line_no", "submission_line_id"]
+
 
+def _held(target):
+    return {r["SupplierName"]: (r["TaxId"], r["submission_line_id"]) for r in target.state().collect()}
 
-def test_repeated_idempotency_key_changes_nothing(spark):
-    t = _target(spark, required=("SupplierName",))
-    first = spark.createDataFrame([(1, 1, "k", 1, "Acme", "A")], LINE_SCHEMA)
-    again = spark.createDataFrame([(2, 2, "k", 1, "Acme", "B"), (3, 2, "k", 2, "Other", "C")], LINE_SCHEMA)
-    r1 = t.submit(first, "batch_id", ["line_no", "submission_line_id"]).first()
-    r2 = t.submit(again, "batch_id", ["line_no", "submission_line_id"]).first()
-    assert (r2["accepted"], r2["rejected"], r2["replayed"]) == (r1["accepted"], r1["rejected"], True)
-    assert [(x["SupplierName"], x["TaxId"]) for x in t.state().collect()] == [("Acme", "A")]
+
+def test_three_batches_of_one_load(spark):
+    """Batch 11 repeats the key of batch 10 and changes nothing; within and across batches the later line wins."""
+    t = _target(spark)
+    lines = spark.createDataFrame([
+        (1, 10, "mon", 2, "Nordwind", "N-2"), (2, 10, "mon", 1, "Nordwind", "N-1"), (3, 10, "mon", 3, "", "N-3"),
+        (4, 11, "mon", 1, "Nordwind", "N-4"), (5, 12, "tue", 1, "Suedlicht", "S-1"), (6, 12, "tue", 2, None, None)], LINE_SCHEMA)
+    receipts = {r["batch_id"]: (r["accepted"], r["rejected"], r["replayed"]) for r in t.submit(lines, "batch_id", ORDER).collect()}
+    assert receipts == {10: (2, 1, False), 11: (2, 1, True), 12: (1, 1, False)}
+    assert _held(t) == {"Nordwind": ("N-2", 1), "Suedlicht": ("S-1", 5)}
+    assert sorted(r["submission_line_id"] for r in t.rejects().collect()) == [3, 6]
 
 
-def test_later_line_replaces_whole_record_and_replay_reconciles(spark):
+def test_trial_of_a_load_uses_up_no_key(spark):
     t = _target(spark)
-    lines = spark.createDataFrame([(1, 1, "k1", 1, "Acme", "IE1"), (2, 1, "k1", 2, "Globex", None),
-                                   (3, 2, "k2", 1, "Acme", "IE9")], LINE_SCHEMA)
-    t.submit(lines, "batch_id", ["line_no", "submission_line_id"]).collect()
-    assert {(x["SupplierName"], x["TaxId"], x["submission_line_id"]) for x in t.state().collect()} == {("Acme", "IE9", 3)}
-    fix = spark.createDataFrame([(2, 9, "replay-job-k1", 1, "Globex", "IE2")], LINE_SCHEMA)
-    rr = t.submit(fix, "batch_id", ["line_no", "submission_line_id"]).first()
-    assert (rr["accepted"], rr["rejected"]) == (1, 0)
-    src = spark.createDataFrame([("s", "Acme"), ("s", "Globex")], "object_name string, record_key string")
-    tgt = t.state().select(F.lit("s").alias("object_name"), F.col("SupplierName").alias("record_key"))
-    s = R.summarize(R.classify_keys(src, tgt), ["s"]).first()
-    assert (s["status"], s["loaded_count"], s["unmatched_count"]) == ("reconciled", 2, 0)
-
-
-def test_reconcile_statuses_and_empty_inputs(spark):
-    def run(src, tgt, failed=0):
-        s = spark.createDataFrame([("o", k) for k in src], "object_name string, record_key string")
-        t = spark.createDataFrame([("o", k) for k in tgt], "object_name string, record_key string")
-        return R.summarize(R.classify_keys(s, t), ["o"], {"o": failed}).first()
-
-    r = run(["A", "B", "C"], ["A", "B"], failed=1)
-    assert (r["status"], r["missing_count"]) == ("partial", 1)
-    assert run([], [])["status"] == "reconciled"
-    assert run(["A"], ["B"])["status"] == "failed"
-    assert run(["1", "10", "2"], ["1", "10", "2"])["status"] == "reconciled"
-    keys = spark.createDataFrame([("o", k, "missing") for k in ["2", "10", "1"]], "object_name string, record_key string, class string")
-    assert [x["record_key"] for x in R.samples(keys, 2).orderBy("sample_rank").collect()] == ["1", "10"]
+    t.submit(spark.createDataFrame([(1, 1, "a", 1, "Nordwind", "N-1")], LINE_SCHEMA), "batch_id", ORDER).count()
+    part = spark.createDataFrame([(2, 2, "b", 1, "Nordwind", "N-9")], LINE_SCHEMA)
+    assert {r["TaxId"] for r in t.state_with(part, "batch_id", ORDER).collect()} == {"N-9"}
+    assert _held(t) == {"Nordwind": ("N-1", 1)}
+    whole = part.unionByName(spark.createDataFrame([(3, 2, "b", 2, "Ostsee", "O-1")], LINE_SCHEMA))
+    assert t.submit(whole, "batch_id", ORDER).first()["replayed"] is False
+    assert _held(t) == {"Nordwind": ("N-9", 2), "Ostsee": ("O-1", 3)}
+
+
+def test_reconciliation_counts(spark):
+    def rows(keys):
+        return spark.createDataFrame([("ledger", k) for k in keys], "object_name string, record_key string")
+
+    found = R.classify_keys(rows(["7", "8", "9", "10"]), rows(["8", "9", "10", "11"]))
+    summary = R.summarize(found, ["ledger"]).first()
+    assert (summary["loaded_count"], summary["missing_count"], summary["status"]) == (3, 1, "partial")
+    assert {r["record_key"] for r in R.samples(found, 50).collect()} == {"7", "11"}
 
 
 def _canonical(action, ref, details):

@@ -9,8 +9,7 @@ import re
 import duckdb
 import pytest
 
-from conftest import data_root
-from test_protect_catalog import python_screen
+from comparison import data_root
 from tidemark.plans import discovery, mapping_jobs, protection_jobs, quality_reports
 
 FOLDERS = ["sf0.001", "odd"]
@@ -20,42 +19,6 @@ def rows(root, table, cols):
     return duckdb.sql(f"SELECT {cols} FROM '{root}/{table}.parquet'").fetchall()
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_screen_on_stored_statements(spark, folder):
-    root = os.path.join(data_root(), folder)
-    got = {r[0]: r[1] for r in discovery.screen_sql(spark, root).collect()}
-    want = {i: python_screen(t) for i, t in rows(root, "extract_statements", "statement_id, sql_text")}
-    assert got == want
-    assert any(want.values()) and not all(want.values())
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_suggestions_on_catalog(spark, folder):
-    root = os.path.join(data_root(), folder)
-    cat = rows(root, "column_catalog", "owner, table_name, column_id, column_name, data_type, pk_position")
-
-    def pascal(n):
-        return "".join(p[0].upper() + p[1:].lower() for p in re.split(r"[_\s]+", n.lower()) if p)
-
-    maps = sorted((r["owner"], r["table_name"], r["column_id"], r["target_field"], r["confidence"])
-                  for r in discovery.suggest_mappings(spark, root).collect())
-    assert maps == sorted((o, t, i, pascal(n), 0.8 if pk is not None else 0.6) for o, t, i, n, _, pk in cat)
-
-    def rules(n, dtype, pk):
-        out = []
-        if pk is not None:
-            out += [("null", {"column": n}), ("duplicate", {"columns": [n]})]
-        if dtype.upper().startswith("NUMBER"):
-            out.append(("datatype", {"column": n, "datatype": "number"}))
-        if "DATE" in dtype.upper():
-            out.append(("date", {"column": n}))
-        return [(t, json.dumps(p, sort_keys=True, separators=(",", ":"))) for t, p in out]
-
-    want = sorted((o, t, i, k + 1, rt, p) for o, t, i, n, d, pk in cat for k, (rt, p) in enumerate(rules(n, d, pk)))
-    got = sorted(tuple(r) for r in discovery.suggest_dq_rules(spark, root).collect())
-    assert got == want
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_string_ops_on_supplier_names(spark, folder):
     root = os.path.join(data_root(), folder)

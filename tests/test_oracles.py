@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import assert_same, data_root, duck
+from comparison import assert_same, data_root, duck
 from tidemark.plans import audit_jobs, discovery, load_jobs, mapping_jobs, profile_jobs, quality_reports
 from tidemark.plans import reconcile_jobs
 

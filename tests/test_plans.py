@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from conftest import data_root
+from comparison import data_root
 from tidemark.operators import quality as Q
 from tidemark.plans import audit_jobs, discovery, mapping_jobs, quality_reports, reconcile_jobs
 from tidemark.sources.estate import read_table
@@ -90,3 +90,8 @@ def test_key_bytes_never_appear_in_plans(spark, root):
     for secret in (keys.data_key, keys.index_key, ipad):
         assert secret.hex()[:16] not in text
     assert "subquery" in text
+
+
+def test_control_totals_read_only_what_they_need(spark, sf001):
+    plan = reconcile_jobs.control_totals(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "invoice_amount" in plan and "description" not in plan and "invoice_num" not in plan

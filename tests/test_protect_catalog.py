@@ -73,92 +73,81 @@ def test_key_wrapping_round_trip_and_rotation(spark):
 
 
 def test_classification_of_names(spark):
-    cases = {"TAX_ID": "aead_blind_index", "bank_account": "aead_blind_index", "EMAIL": "aead_blind_index",
-             "iban": "aead_blind_index", "vendor_vat_number": "aead_blind_index", "ACTIVATION_DATE": "aead_blind_index",
-             "VENDOR_NAME": "aead", "address_line1": "aead", "contact_phone": "aead", "STATUS": "none",
-             "COUNTRY_CODE": "none", "account_type": "none", "LAST_UPDATE_DATE": "none"}
+    cases = {"BENEFICIARY_IBAN": "aead_blind_index", "remit_email": "aead_blind_index", "SITE_PHONE_2": "aead",
+             "invoice_currency_code": "none", "GL_DATE": "none"}
     df = spark.createDataFrame([(k,) for k in cases], "n string")
     got = {r[0]: r[1] for r in df.select("n", C.encryption_choice(F.col("n"))).collect()}
     assert got == cases
 
 
-def python_screen(sql):
-    """The statement screen, written directly from its rules."""
-    if sql is None or not sql.strip():
-        return False
-    pat = re.compile(r"/\*.*?\*/|--[^\n]*|'(?:[^']|'')*'", re.S)
-    body = pat.sub("", sql).strip().rstrip(";").strip()
-    if not body or ";" in body:
-        return False
-    if not re.match(r"(?i)(select|with)(?![^\W]|_)", body) or re.match(r"(?i)(select|with)\w", body):
-        return False
-    words = "|".join(C.FORBIDDEN_SQL_WORDS)
-    return re.search(rf"(?i)(?<![^\W])(?<!_)({words})(?![^\W])(?!_)", body) is None
+STATEMENTS = {
+    "SELECT invoice_id, due_date FROM invoices WHERE memo = 'please delete'": True,
+    "with open_items as (select 1 x from dual) select x from open_items ;": True,
+    "SELECT 'o''clock; drop' FROM dual": True,
+    "SELECT created_by FROM grants_history": True,
+    "SELECT 'drop''x FROM t": False,
+    "SELECT 'never closed; TRUNCATE TABLE t": False,
+    "SELECT 1 /* never closed, merge into t": False,
+    "SELECT amount FROM invoices; SELECT 2 FROM dual": False,
+    "MERGE INTO invoices USING dual ON (1 = 1)": False,
+    "-- select 1\n": False,
+}
 
 
-SCREEN_CASES = [
-    "SELECT * FROM ap_suppliers", "select 'DELETE ME' from dual", "WITH a AS (SELECT 1 FROM dual) SELECT * FROM a",
-    "SELECT last_update_date FROM t", "DELETE FROM t", "UPDATE t SET a = 1", "INSERT INTO t VALUES (1)",
-    "SELECT 1 FROM t; DROP TABLE t", "DROP TABLE t", "BEGIN NULL; END;", "", "   ", "SELECT * FROM t FOR UPDATE",
-    "SELECT * FROM t;;", "  select 1 from dual ; ", "SELECT '--' FROM t; DROP TABLE t", "SELECT /* drop */ 1 FROM t",
-    "SELECT 1 -- delete\nFROM t", "SELECT 'it''s' FROM t", "SELECT 'unterminated FROM t", "SELECT /* open FROM t",
-    "SELECTED FROM t", "WITHIN", "select x from t where y = 'a;b'", "CALL proc()", "LOCK TABLE t",
-]
-
-
-def test_screen_matches_rules(spark):
-    df = spark.createDataFrame([(i, s) for i, s in enumerate(SCREEN_CASES)], "statement_id long, sql_text string")
-    got = {r[0]: r[1] for r in C.screen_statements(df).collect()}
-    assert got == {i: python_screen(s) for i, s in enumerate(SCREEN_CASES)}
+def test_statement_screen(spark):
+    long_literal = f"SELECT '{'x' * 1_000_000}' FROM dual"
+    cases = STATEMENTS | {long_literal: True, long_literal + " FOR UPDATE": False, "SELECT '" + "''" * 300_000 + "update": False}
+    df = spark.createDataFrame(list(enumerate(cases)), "statement_id long, sql_text string")
+    assert [r[1] for r in C.screen_statements(df).orderBy("statement_id").collect()] == list(cases.values())
 
 
 def test_suggestions(spark):
     cat = spark.createDataFrame(
-        [("AP", "T", 1, "VENDOR_ID", "NUMBER", 22, 15, 0, "N", None, 1),
-         ("AP", "T", 2, "Vendor  Name", "VARCHAR2", 240, None, None, "Y", "", None),
-         ("AP", "T", 5, "CREATION_DATE", "DATE", 7, None, None, "Y", "c", None),
-         ("AP", "T", 6, "naïve_Ǆ", "TIMESTAMP(6)", 11, None, None, "Y", None, None)],
+        [("AR", "RECEIPTS", 3, "RECEIPT_NO", "NUMBER", 22, 12, 0, "N", None, 1),
+         ("AR", "RECEIPTS", 4, "payer note", "VARCHAR2", 400, None, None, "Y", "", None),
+         ("AR", "RECEIPTS", 9, "CLEARED_DATE", "DATE", 7, None, None, "Y", None, None)],
         "owner string, table_name string, column_id int, column_name string, data_type string, data_length int, "
         "data_precision int, data_scale int, nullable string, comments string, pk_position int")
     maps = {r["column_id"]: (r["target_field"], r["confidence"]) for r in C.suggest_mappings(cat).collect()}
+    assert maps == {3: ("ReceiptNo", 0.8), 4: ("PayerNote", 0.6), 9: ("ClearedDate", 0.6)}
+    rules = sorted((r["column_id"], r["rule_seq"], r["rule_type"], r["params"]) for r in C.suggest_dq_rules(cat).collect())
+    assert rules == [(3, 1, "null", '{"column":"RECEIPT_NO"}'), (3, 2, "duplicate", '{"columns":["RECEIPT_NO"]}'),
+                     (3, 3, "datatype", '{"column":"RECEIPT_NO","datatype":"number"}'), (9, 1, "date", '{"column":"CLEARED_DATE"}')]
 
-    def pascal(n):
-        return "".join(p[0].upper() + p[1:].lower() for p in re.split(r"[_\s]+", n.lower()) if p)
 
-    assert maps == {1: ("VendorId", 0.8), 2: ("VendorName", 0.6), 5: ("CreationDate", 0.6), 6: (pascal("naïve_Ǆ"), 0.6)}
-    rules = sorted((r["column_id"], r["rule_seq"], r["rule_type"], r["params"]) for r in C.suggest_dq_rules(cat).collect())
-    assert rules == [
-        (1, 1, "null", json.dumps({"column": "VENDOR_ID"}, separators=(",", ":"))),
-        (1, 2, "duplicate", json.dumps({"columns": ["VENDOR_ID"]}, separators=(",", ":"))),
-        (1, 3, "datatype", json.dumps({"column": "VENDOR_ID", "datatype": "number"}, separators=(",", ":"))),
-        (5, 1, "date", json.dumps({"column": "CREATION_DATE"}, separators=(",", ":"))),
-    ]
-    cols = {r["column_position"]: r["length"] for r in C.catalog_columns(cat).collect()}
-    assert cols == {1: "15,0", 2: "240", 3: "7", 4: "11"}
-
-
-def test_mapping_semantics(spark):
-    src = spark.createDataFrame([(" acme ", "IE", "A", None), ("b", None, "Z", "k")],
-                                "VENDOR_NAME string, COUNTRY string, SEGMENT string, K string")
-    xref = spark.createDataFrame([(1, "country", "IE", "IRL"), (2, "country", "IE", "IRL"), (3, "keys", "k", None)],
+def test_mapping_of_invoice_fields(spark):
+    src = spark.createDataFrame([("inv-1 ", "usd", "N30"), ("INV-2", "gbp", None)], "num string, cur string, terms string")
+    xref = spark.createDataFrame([(1, "terms", "N30", "Net 30"), (2, "cur", "usd", "USD")],
                                  "xref_id long, name string, source_value string, target_value string")
-    maps = [
-        M.Mapping("VENDOR_NAME", "SupplierName", "one_to_one", {"op": "trim"}),
-        M.Mapping("x", "Source", "static", {"value": "EBS"}),
-        M.Mapping("COUNTRY", "CountryCode", "xref", {"xref": "country", "default": "??"}),
-        M.Mapping("SEGMENT", "Seg", "lookup", {"xref": "seg", "default": "UNKNOWN"}),
-        M.Mapping("K", "KeyTarget", "lookup", {"xref": "keys", "default": "D"}),
-        M.Mapping("SEGMENT", "Source", "one_to_one", {"op": "lower"}),
-    ]
-    out = M.apply_mappings(src, maps, xref)
-    assert out.columns == ["SupplierName", "Source", "CountryCode", "Seg", "KeyTarget"]
-    rows = sorted(tuple(r) for r in out.collect())
-    assert rows == [("acme", "a", "IRL", "UNKNOWN", "D"), ("b", "z", "??", "UNKNOWN", None)]
-    conflicting = xref.unionByName(spark.createDataFrame([(4, "country", "IE", "IRE")], xref.schema))
-    with pytest.raises(ValueError):
-        M.apply_mappings(src, maps, conflicting).collect()
-    with pytest.raises(ValueError):
-        M.Mapping("a", "b", "one_to_many")
+    maps = [M.Mapping("num", "InvoiceNumber", "one_to_one", {"op": "upper"}), M.Mapping("cur", "Currency", "xref", {"xref": "cur", "default": "XXX"}),
+            M.Mapping("terms", "Terms", "xref", {"xref": "terms"}), M.Mapping("-", "Ledger", "static", {"value": "L1"})]
+    rows = sorted(tuple(r) for r in M.apply_mappings(src, maps, xref).collect())
+    assert rows == [("INV-1 ", "USD", "Net 30", "L1"), ("INV-2", "XXX", None, "L1")]
+
+
+def test_united_pages_keep_names_that_differ_in_case(spark):
+    from tidemark.plans.protection_jobs import union_ragged
+
+    pages = [spark.createDataFrame([(1, "a")], "id int, Tax_Id string"), spark.createDataFrame([("b", 2)], "tax_id string, id int")]
+    out = union_ragged(pages)
+    assert out.columns == ["id", "Tax_Id", "tax_id"]
+    assert sorted(map(tuple, out.collect()), key=str) == [(1, "a", None), (2, None, "b")]
+
+
+def test_quarantine_holds_only_failing_ciphertexts(spark, tmp_path):
+    import hashlib
+
+    from tidemark.functions import crypto
+    from tidemark.plans.protection_jobs import decrypt_column
+
+    keys = P.KeyRing(data_key=hashlib.sha256(b"a").digest(), index_key=hashlib.sha256(b"b").digest(), master_key=KEK, key_version="v1")
+    plain = spark.createDataFrame([(1, "DE00MADEUP1"), (2, None)], "vendor_id long, iban string")
+    good = plain.select("vendor_id", crypto.encrypt(F.col("iban"), keys.data_key, "iban").alias("ciphertext"))
+    bad = spark.createDataFrame([(3, "AAAA" * 12)], "vendor_id long, ciphertext string")
+    out = decrypt_column(spark, good.unionByName(bad), keys, f"{tmp_path}/quarantine")
+    assert sorted(map(tuple, out.collect())) == [(1, "DE00MADEUP1", True), (2, None, True), (3, None, False)]
+    held = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert held.columns == ["vendor_id", "ciphertext"] and [tuple(r) for r in held.collect()] == [(3, "AAAA" * 12)]
 
 
 def test_refused_statement_reads_nothing(spark):

@@ -87,6 +87,8 @@ def test_day_month_year_format_matches_strptime(spark):
     want = {t: python_dmy_ok(t) for t in DMY_TEXTS}
     # strptime accepts year 0 through time.strptime; calendar dates need year 1 or later.
     want["31/12/0000"] = False
+    # strptime lets a space stand for the tens of a day; a rule takes nothing around the date.
+    want[" 5/5/2021"] = False
     assert got == want
 
 
@@ -104,29 +106,44 @@ def test_upper_lower_use_full_unicode_mapping(spark):
     assert got == {s: (s.upper(), s.lower()) for s in samples}
 
 
-def _rows(spark):
-    # Made-up supplier rows; an id column holding both numbers and text lands as text.
-    return spark.createDataFrame(
-        [("1", "Acme", "IE1", "IE", "2020-01-01"), ("2", "", "IE1", "ZZ", "nope"), ("x", "Globex", "IE3", "US", "2021-05-05")],
-        "vendor_id string, vendor_name string, tax_id string, country string, created string")
+INVOICES = [
+    # Invoice lines made up for the test.
+    ("INV-7", "120.50", "EUR", "31/01/2024"), ("INV-8", "1_000", "EUR", "5/5/2021"), ("inv-8", "1d", "", "05/05/2021\n"),
+    (None, " 12 ", "eur ", " 5/5/2021"), ("INV-9", "nan", None, None), ("INV-7", None, "USD", "30/02/2024"),
+]
 
 
 @pytest.mark.parametrize("rule,failed", [
-    (Q.Rule(1, "null", {"column": "vendor_name"}), 1),
-    (Q.Rule(2, "datatype", {"column": "vendor_id", "datatype": "int"}), 1),
-    (Q.Rule(3, "length", {"column": "country", "max": 2}), 0),
-    (Q.Rule(4, "length", {"column": "vendor_name", "max": 5}), 1),
-    (Q.Rule(5, "duplicate", {"columns": ["tax_id"]}), 2),
-    (Q.Rule(6, "ri", {"column": "country", "reference": ["IE", "US"]}), 1),
-    (Q.Rule(7, "date", {"column": "created"}), 1),
-    (Q.Rule(8, "business", {"column": "vendor_id", "op": "gt", "value": 0}), 1),
-    (Q.Rule(9, "null", {"column": "nonexistent"}), 3),
-    (Q.Rule(10, "ri", {"column": "country", "reference": []}), 3),
-    (Q.Rule(11, "duplicate", {"columns": []}), 3),
+    (Q.Rule(1, "null", {"column": "currency"}), 2),
+    (Q.Rule(2, "null", {"column": "number"}), 1),
+    (Q.Rule(3, "datatype", {"column": "amount", "datatype": "number"}), 1),
+    (Q.Rule(4, "datatype", {"column": "amount", "datatype": "int"}), 3),
+    (Q.Rule(5, "business", {"column": "amount", "op": "ge", "value": 100}), 4),
+    (Q.Rule(6, "business", {"column": "amount", "op": "lt", "value": 2000}), 3),
+    (Q.Rule(7, "duplicate", {"columns": ["number"]}), 2),
+    (Q.Rule(8, "date", {"column": "due", "format": "%d/%m/%Y"}), 3),
+    (Q.Rule(9, "length", {"column": "currency", "max": 3}), 1),
 ])
-def test_rule_counts_on_small_rows(spark, rule, failed):
-    res = Q.evaluate(_rows(spark), [rule]).collect()[0]
-    assert (res["failed"], res["passed"]) == (failed, 3 - failed)
+def test_rule_counts_on_invoice_lines(spark, rule, failed):
+    rows = spark.createDataFrame(INVOICES, "number string, amount string, currency string, due string")
+    res = Q.evaluate(rows, [rule]).first()
+    assert (res["failed"], res["passed"]) == (failed, len(INVOICES) - failed)
+
+
+def test_grammars_take_values_of_any_length_and_nothing_after_them(spark):
+    from pyspark.sql.types import StringType
+
+    from tidemark.functions import text as X
+
+    values = {"digits": "9" * 1_000_000, "groups": "1_" * 500_000 + "1", "broken": "1" * 1_000_000 + "x", "line": "2020-01-01\n",
+              "date": "2020-01-01", "week": "2020-W01\n", "fraction": "1." + "3" * 1_000_000}
+    df = spark.createDataFrame(list(values.items()), "k string, v string")
+    v, t = F.col("v"), StringType()
+    got = {r[0]: tuple(r)[1:] for r in df.select("k", X.is_integer_text(v, t), X.is_number_text(v, t), X.is_iso_date_text(v, t)).collect()}
+    assert got == {"digits": (True, True, False), "groups": (True, True, False), "broken": (False, False, False),
+                   "line": (False, False, False), "date": (False, False, True), "week": (False, False, False),
+                   "fraction": (False, True, False)}
+
 
 
 def test_duplicate_rule_treats_nulls_as_equal_and_fails_every_member(spark):

@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from conftest import rows_of_spark
+from comparison import rows_of_spark
 from tidemark.sources import bronze as B
 from tidemark.sources.snapshots import published_versions
 

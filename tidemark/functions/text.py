@@ -59,12 +59,13 @@ def is_missing(c: Column, dtype: DataType) -> Column:
     return c.isNull()
 
 
-# Digits of any script, with single underscores allowed between digits.
-_DIGITS = r"\p{Nd}(?:_?\p{Nd})*"
-INT_PATTERN = rf"^[+-]?{_DIGITS}$"
+# Digits of any script, with single underscores allowed between digits. Possessive quantifiers keep the matcher's
+# stack flat, so values of any length are safe; \z is the very end, where $ would admit a final line break.
+_DIGITS = r"\p{Nd}++(?:_\p{Nd}++)*+"
+INT_PATTERN = rf"^[+-]?{_DIGITS}\z"
 NUMBER_PATTERN = (
     rf"^[+-]?(?:(?:(?:{_DIGITS})(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?"
-    r"|(?i:nan|inf|infinity))$"
+    r"|(?i:nan|infinity|inf))\z"
 )
 
 
@@ -92,12 +93,12 @@ def _valid_ymd(y: Column, m: Column, d: Column) -> Column:
     )
 
 
-_ISO_CAL = r"^([0-9]{4})-?([0-9]{2})-?([0-9]{2})$"
-_ISO_CAL_EXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_ISO_CAL_BASIC = r"^[0-9]{8}$"
-_ISO_WEEK = r"^([0-9]{4})-?W([0-9]{2})(?:-?([1-7]))?$"
-_ISO_WEEK_EXT = r"^[0-9]{4}-W[0-9]{2}(?:-[1-7])?$"
-_ISO_WEEK_BASIC = r"^[0-9]{4}W[0-9]{2}(?:[1-7])?$"
+_ISO_CAL = r"^([0-9]{4})-?([0-9]{2})-?([0-9]{2})\z"
+_ISO_CAL_EXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ISO_CAL_BASIC = r"^[0-9]{8}\z"
+_ISO_WEEK = r"^([0-9]{4})-?W([0-9]{2})(?:-?([1-7]))?\z"
+_ISO_WEEK_EXT = r"^[0-9]{4}-W[0-9]{2}(?:-[1-7])?\z"
+_ISO_WEEK_BASIC = r"^[0-9]{4}W[0-9]{2}(?:[1-7])?\z"
 
 
 def _iso_week_ok(s: Column) -> Column:
@@ -131,7 +132,7 @@ def is_iso_date_text(c: Column, dtype: DataType) -> Column:
 
 # strptime directives supported in date rules, as (regex group, field).
 _STRPTIME = {
-    "d": (r"(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])", "d"),
+    "d": (r"(3[01]|[12][0-9]|0[1-9]|[1-9])", "d"),
     "m": (r"(1[0-2]|0[1-9]|[1-9])", "m"),
     "Y": (r"([0-9]{4})", "Y"),
     "y": (r"([0-9]{2})", "y"),
@@ -172,7 +173,7 @@ def strptime_regex(fmt: str) -> tuple[str, list[str]]:
         else:
             out.append(re.escape(ch))
             i += 1
-    out.append("$")
+    out.append(r"\z")
     return "".join(out), fields
 
 

@@ -137,15 +137,16 @@ def schema_fingerprint(catalog: DataFrame) -> DataFrame:
                     F.substring(F.sha2(F.encode(text, "UTF-8"), 256), 1, 16).alias("fingerprint"))
 
 
-# Comments and quoted literals, matched left to right: whichever starts first wins.
-_STRIP_PATTERN = r"(?s)/\*.*?\*/|--[^\n]*|'(?:[^']|'')*'"
+# Comments and quoted literals, matched left to right: whichever starts first wins. A literal that is never closed is
+# matched to the end of the text as group 1, and kept.
+_STRIP_PATTERN = r"(?s)/\*.*?\*/|--[^\n]*+|'(?:[^']++|'')*+'|('(?:[^']++|'')*+\z)"
 _WORD_EDGE_L = r"(?<![\p{L}\p{N}_])"
 _WORD_EDGE_R = r"(?![\p{L}\p{N}_])"
 
 
 def screened_body(sql_text: Column) -> Column:
     """Statement text without comments and literals, trimmed, trailing semicolons dropped."""
-    body = strip_ws(F.regexp_replace(sql_text, _STRIP_PATTERN, ""))
+    body = strip_ws(F.regexp_replace(sql_text, _STRIP_PATTERN, "$1"))
     return strip_ws(F.regexp_replace(body, ";+$", ""))
 
 

@@ -22,10 +22,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import new_run_dir
 from tidemark.sources.snapshots import latest_version, new_version_id, publish, published_versions
 
-# Loads touching at most this many keys broadcast them to filter the held state without a shuffle.
-BROADCAST_KEYS = 5_000_000
 
 def missing_fields(required: list[str]) -> Column:
     """Names of the required fields that are NULL or '' (white space alone is present), in order."""
@@ -74,7 +73,17 @@ class Target:
         versions = published_versions(self.spark, self.path)
         if not versions:
             return None
-        return self.spark.read.parquet(*[f"{self.path}/rejects/v={v}" for v in versions])
+        # Replays may bring further columns, so the schemas of all loads are merged.
+        return self.spark.read.option("mergeSchema", True).parquet(*[f"{self.path}/rejects/v={v}" for v in versions])
+
+    def state_with(self, lines: DataFrame, batch_order: str, line_order: list[str]) -> DataFrame:
+        """The state as it would be after submitting ``lines``. Nothing is written and no idempotency key is used up."""
+        trial = Target(self.spark, new_run_dir(self.spark, "trial-load"), self.key, self.required, self.fields)
+        used = self.ledger()
+        new = lines if used is None else lines.join(used.select("idempotency_key"), "idempotency_key", "left_anti").select(lines.columns)
+        trial.submit(new, batch_order, line_order)
+        held, added = self.state(), trial.state()
+        return added if held is None else held.join(added.select(self.key), self.key, "left_anti").unionByName(added)
 
     def submit(self, lines: DataFrame, batch_order: str, line_order: list[str]) -> DataFrame:
         """Submit the batches in ``lines`` (ordered by ``batch_order``; lines within a batch by
@@ -106,13 +115,9 @@ class Target:
         if prior_state is None:
             state = latest_new
         else:
-            # Every line of this load beats a held record: keep the held records of untouched keys. The
-            # touched keys are broadcast when their count is under a bound, so the held state is filtered
-            # where it lies instead of being shuffled.
-            touched = latest_new.select(self.key)
-            n = touched.count()
-            side = F.broadcast(touched) if n <= BROADCAST_KEYS else touched
-            state = prior_state.select(*self.fields).join(side, self.key, "left_anti").unionByName(latest_new)
+            # Every line of this load beats a held record: keep the held records of untouched keys.
+            state = prior_state.select(*self.fields).join(
+                latest_new.select(self.key), self.key, "left_anti").unionByName(latest_new)
         rejects = eff_lines.where(~F.col("valid")).select(
             job.alias("job_id"), *[c for c in lines.columns if c != "idempotency_key"], "missing",
             error_text(F.col("missing")).alias("error"))

@@ -103,7 +103,8 @@ INVOICE_GOLD_WRITE_SQL = f"WITH i AS ({LATEST_INVOICES_SQL}) " + APPLY_MAPPINGS_
 
 def duplicate_invoice_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Likely duplicate invoices: one supplier's different invoice ids with matching normalized numbers."""
-    return V.duplicate_number_candidates(invoice_latest_version(spark, root))
+    return V.duplicate_number_candidates(V.latest_invoices(read_table(spark, root, "ap_invoices").select(
+        "invoice_id", "vendor_id", "invoice_num", "last_update_date", "extracted_at")))
 
 
 DUPLICATE_INVOICE_CANDIDATES_SQL = f"""

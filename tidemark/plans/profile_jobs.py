@@ -94,7 +94,9 @@ def sql_over_snapshots(spark: SparkSession, root: str, sql: str | None = None) -
 
 DEFAULT_SNAPSHOT_SQL = """
 SELECT g.InvoiceCurrency AS currency, count(*) AS gold_invoices, sum(g.InvoiceAmount) AS gold_amount,
-       count(DISTINCT b.extracted_at) AS bronze_extractions, count(b.invoice_id) AS bronze_rows
-FROM gold_ap_invoices g LEFT JOIN bronze_ap_invoices b ON b.invoice_id = g.InvoiceId
+       max(b.extractions) AS most_extractions, sum(b.bronze_rows) AS bronze_rows
+FROM gold_ap_invoices g LEFT JOIN (
+  SELECT invoice_id, count(DISTINCT extracted_at) AS extractions, count(*) AS bronze_rows
+  FROM bronze_ap_invoices GROUP BY invoice_id) b ON b.invoice_id = g.InvoiceId
 GROUP BY g.InvoiceCurrency
 """

@@ -33,16 +33,15 @@ def encrypt_column(spark: SparkSession, root: str, keys: P.KeyRing) -> DataFrame
     return sup.select("vendor_id", "iban", crypto.encrypt(F.col("iban"), keys.data_key, "iban").alias("ciphertext"))
 
 
-def decrypt_column(spark: SparkSession, protected: DataFrame, keys: P.KeyRing) -> DataFrame:
+def decrypt_column(spark: SparkSession, protected: DataFrame, keys: P.KeyRing, quarantine: str | None = None) -> DataFrame:
     """Decrypt (vendor_id, ciphertext) rows of the 'iban' column; rows failing authentication are written to
-    a quarantine folder and kept with ok false and a NULL value. Returns (vendor_id, iban, ok)."""
-    checked = P.decrypt_or_quarantine(protected.withColumnRenamed("ciphertext", "iban_ct"), "iban_ct",
+    a quarantine folder, as they came, and kept with ok false and a NULL value. Decrypted values are only returned,
+    never written. Returns (vendor_id, iban, ok)."""
+    checked = P.decrypt_or_quarantine(protected.withColumn("iban_ct", F.col("ciphertext")), "iban_ct",
                                       keys.data_key, "iban")
-    run_dir = new_run_dir(spark, "quarantine")
-    checked.write.mode("errorifexists").parquet(run_dir)
-    stored = spark.read.parquet(run_dir)
-    stored.where(~F.col("ok")).write.mode("errorifexists").parquet(run_dir + "-rejected")
-    return stored.select("vendor_id", F.col("iban_ct").alias("iban"), "ok")
+    failing = checked.where(~F.col("ok")).select("vendor_id", "ciphertext")
+    failing.write.mode("errorifexists").parquet(quarantine or new_run_dir(spark, "quarantine"))
+    return checked.select("vendor_id", F.col("iban_ct").alias("iban"), "ok")
 
 
 def blind_index(spark: SparkSession, root: str, keys: P.KeyRing) -> DataFrame:
@@ -203,8 +202,13 @@ def bronze_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_ragged(pages: list[DataFrame]) -> DataFrame:
-    """Unite extraction pages with different column sets: columns in first-seen order, absent values NULL."""
-    out = pages[0]
-    for p in pages[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    """Unite extraction pages with different column sets: columns in first-seen order, absent values NULL.
+
+    Names match exactly, so names that differ in case stay apart; columns go by their place until all are united.
+    """
+    names = list(dict.fromkeys(name for page in pages for name in page.columns))
+    placed = [page.toDF(*(f"c{names.index(name)}" for name in page.columns)) for page in pages]
+    out = placed[0]
+    for page in placed[1:]:
+        out = out.unionByName(page, allowMissingColumns=True)
+    return out.select(*(f"c{i}" for i in range(len(names)))).toDF(*names)

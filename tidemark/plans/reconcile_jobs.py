@@ -16,6 +16,10 @@ from tidemark.sources.estate import read_table
 OBJECTS = ["ap_invoices", "suppliers"]
 
 
+#: What totals and drift need of an invoice; other columns are never read.
+AMOUNT_COLUMNS = ("invoice_id", "last_update_date", "extracted_at", "invoice_currency_code", "invoice_amount")
+
+
 def source_keys(spark: SparkSession, root: str) -> DataFrame:
     """(object_name, record_key) of the source: invoice ids as text; supplier numbers stripped."""
     inv = read_table(spark, root, "ap_invoices").select(
@@ -145,7 +149,7 @@ FROM ap_invoices i JOIN target_records t ON t.object_name = 'ap_invoices' AND t.
 
 def control_totals(spark: SparkSession, root: str) -> DataFrame:
     """Invoice amount totals per currency: latest source versions against target rows."""
-    src = latest_invoices(read_table(spark, root, "ap_invoices")).select(
+    src = latest_invoices(read_table(spark, root, "ap_invoices").select(*AMOUNT_COLUMNS), list(AMOUNT_COLUMNS[3:])).select(
         F.upper(strip_ws(F.col("invoice_currency_code"))).alias("currency"),
         F.col("invoice_amount").alias("amount"))
     tgt = read_table(spark, root, "target_records").where(F.col("object_name") == "ap_invoices").select(
@@ -167,7 +171,7 @@ FROM s GROUP BY currency
 
 def invoice_target_drift(spark: SparkSession, root: str) -> DataFrame:
     """Every invoice key whose target state differs from the latest source version, and how."""
-    src = latest_invoices(read_table(spark, root, "ap_invoices")).select(
+    src = latest_invoices(read_table(spark, root, "ap_invoices").select(*AMOUNT_COLUMNS), list(AMOUNT_COLUMNS[3:])).select(
         F.col("invoice_id").cast("string").alias("record_key"), F.col("invoice_amount").alias("amount"))
     tgt = read_table(spark, root, "target_records").where(F.col("object_name") == "ap_invoices").select(
         "record_key", "target_id", "amount")
