@@ -209,12 +209,12 @@ def test_near_vectors_against_brute_force(spark):
 
 def test_archive_audit_finds_damage(spark, empty):
     pages = spark.createDataFrame([(i, f"http://example.com/{i}", f"<p>{i}\r\n\r\nWARC/1.1 é</p>" * (i % 5)) for i in range(300)] + [(300, None, None)],
-                                  "page_id long, url string, html string")
+                                  "page_id long, url string, html string").repartition(3, "page_id")
     base = new_run_dir(spark, "archives")
-    write_archive(pages, f"{base}/a", 3)
-    write_archive(pages.withColumn("html", F.when(F.col("page_id") == 77, F.translate("html", "7", "8")).otherwise(F.col("html"))), f"{base}/b", 3)
-    write_archive(pages.where("page_id < 299"), f"{base}/c", 1)
-    write_archive(pages, f"{base}/d", 1)
+    write_archive(pages, f"{base}/a")
+    write_archive(pages.withColumn("html", F.when(F.col("page_id") == 77, F.translate("html", "7", "8")).otherwise(F.col("html"))), f"{base}/b")
+    write_archive(pages.where("page_id < 299").orderBy("page_id").coalesce(1), f"{base}/c")
+    write_archive(pages.orderBy("page_id").coalesce(1), f"{base}/d")
     assert read_records(spark, f"{base}/a").count() == 301
     found = audit(spark, f"{base}/a", f"{base}/b").collect()
     assert len(found) == 301 and [r.record_id for r in found if r.status != "intact"] == ["<urn:page:77>"]

@@ -7,6 +7,7 @@ followed, so the cost of an audit follows the damage and not the size of the arc
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -31,22 +32,20 @@ def _records(url: Column, body: Column, record_id: Column) -> Column:
                     F.octet_length(body).cast("string"), F.lit(line * 2), body)
 
 
-def write_archive(pages: DataFrame, path: str, files: int, id_col: str = "page_id", url_col: str = "url", body_col: str = "html") -> None:
-    """Write pages as WARC files, at most `files` of them, each ordered by id. Null columns are written as empty.
+def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", body_col: str = "html") -> None:
+    """Write pages as compressed WARC files, one per partition and in its order. Null columns are written as empty.
 
-    The same pages always give the same files. A file is read back by one task, so it should hold some tens of megabytes.
+    A file is read back by one task, so a partition should hold some tens of megabytes. Nothing is shuffled.
     """
     text = {c: F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (id_col, url_col, body_col)}
-    placed = pages.select(F.pmod(F.xxhash64(id_col), F.lit(files)).cast("int").alias("archive"), F.col(id_col).alias("id"),
-                          _records(text[url_col], text[body_col], text[id_col]).alias("value"))
-    (placed.repartition(files, "archive").sortWithinPartitions("archive", "id", "value").select("archive", "value")
-     .write.partitionBy("archive").option("lineSep", "\r\n\r\n").text(path))
+    pages.select(_records(text[url_col], text[body_col], text[id_col]).alias("value")).write.option(
+        "lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for archive, content in zip(batch.column("archive").to_pylist(), batch.column("content")):
-            raw = memoryview(content.as_buffer())
+            raw = memoryview(gzip.decompress(content.as_buffer()))
             rows, at = [], 0
             while at < len(raw):
                 head, end = bytes(raw[at:at + 65_536]), len(raw)
@@ -64,12 +63,12 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """archive, position, start, length, record_id and SHA-256 digest of every record.
+    """archive, position, start, length, record_id and SHA-256 digest of every record, as they are before compression.
 
     What can't be read as a record, as after damage to a length, is one record with a null id up to the end of its file.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").option("recursiveFileLookup", "true").load(path)
-    return files.select(F.regexp_extract("path", r"archive=([^/]*)/", 1).alias("archive"), "content").mapInArrow(
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    return files.select(F.regexp_extract("path", r"/part-(\d+)[^/]*$", 1).alias("archive"), "content").mapInArrow(
         _parse, "archive string, position long, start long, length long, record_id string, digest binary")
 
 
