@@ -32,7 +32,8 @@ def extract(spark: SparkSession, url: str, sql: str, *, partition_column: str |
     if not screen(spark, sql):
         raise ValueError("statement refused: only a single read-only SELECT or WITH query may be extracted")
     body = sql.strip().rstrip(";").strip()
-    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", f"({body}) extract_q")
+    # The line break ends a comment that the statement may close with.
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", f"({body}\n) extract_q")
               .option("fetchsize", fetch_size))
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
