@@ -96,6 +96,12 @@ def test_previous_in_sequence_across_small_buckets(spark):
     assert got == want
 
 
+def test_connected_components_of_a_long_chain(spark):
+    chain = spark.range(300).selectExpr("explode(array(id, id + 1)) as node", "id as link").where("node <> 150")
+    got = {r["node"]: r["component"] for r in connected_components(chain).collect()}
+    assert got == {n: 0 if n < 150 else 151 for n in range(301) if n != 150}
+
+
 def test_connected_components_match_union_find(spark):
     edges = [(1, "a"), (2, "a"), (2, "b"), (3, "b"), (4, "c"), (5, "d"), (5, "e"), (6, "e"), (7, "f"), (8, "z")]
     df = spark.createDataFrame(edges + [(1, None)], "node long, link string")

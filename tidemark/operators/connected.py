@@ -1,11 +1,11 @@
-"""Connected components of a bipartite node-link graph, by iterative min-label propagation.
+"""Connected components of a bipartite node-link graph, by merging neighbours and shrinking the graph.
 
 Input edges are (node, link) pairs: two nodes are connected when they share a link, directly or through other
 nodes. Links are never expanded into node pairs, so a link shared by a huge number of nodes costs one row per
-node rather than a quadratic number of pairs. Each round sends the smallest label of every link to its nodes
-and back; it stops when no label changes, after at most the graph's diameter in rounds. Labels are
-checkpointed to the shared checkpoint folder each round, so lineage stays short and a lost executor only
-recomputes one round.
+node rather than a quadratic number of pairs. In each round every group of nodes joins its smallest neighbour,
+chains of joins are followed to their ends by doubling, and the graph is reduced to the groups that remain. Within
+two rounds a group that still has neighbours has joined another or taken one in, so the number of rounds grows with
+the logarithm of the graph's size, not with its diameter. Each step is checkpointed to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -15,29 +15,32 @@ from pyspark.sql import functions as F
 
 from tidemark.session import checkpoint_dir
 
-MAX_ROUNDS = 1000
 
+def _ends(parents: DataFrame) -> DataFrame:
+    """(node, parent) with every parent replaced by the last one of its chain. Parents are never larger than nodes."""
+    while True:
+        above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("next"))
+        further = parents.join(above, "parent").select("node", F.col("next").alias("parent"), (F.col("next") < F.col("parent")).alias("moved")).checkpoint()
+        parents = further.select("node", "parent")
+        if further.where("moved").isEmpty():
+            return parents
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, component) for every node with at least one link; component is the smallest node id of its
-    component. Links held by a single node are dropped first since they connect nothing."""
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node; component is the smallest node id of its component.
+
+    Null links connect nothing, and links of one node only neither.
+    """
     checkpoint_dir(edges.sparkSession)
-    e = edges.select("node", "link").where(F.col("link").isNotNull()).distinct()
-    shared = e.groupBy("link").agg(F.count(F.lit(1)).alias("deg")).where(F.col("deg") > 1).select("link")
-    e = e.join(shared, "link", "left_semi").checkpoint()
-    labels = e.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        link_min = e.join(labels, "node").groupBy("link").agg(F.min("label").alias("lmin"))
-        node_min = e.join(link_min, "link").groupBy("node").agg(F.min("lmin").alias("cand"))
-        updated = labels.join(node_min, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("cand"), F.col("label")) < F.col("label")).alias("__changed"),
-        ).checkpoint()
-        changed = updated.where(F.col("__changed")).limit(1).count()
-        labels = updated.drop("__changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    isolated = edges.select("node").distinct().join(labels, "node", "left_anti").withColumn("label", F.col("node"))
-    return labels.unionByName(isolated).withColumnRenamed("label", "component")
+    given = edges.select("node", "link").distinct().checkpoint()
+    components = given.select("node", F.col("node").alias("component")).distinct()
+    left = given.where("node is not null and link is not null")
+    while True:
+        shared = left.groupBy("link").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+        left = left.join(shared.select("link", "least"), "link").checkpoint()
+        if left.isEmpty():
+            return components
+        ends = _ends(left.groupBy("node").agg(F.min("least").alias("parent")).checkpoint())
+        components = components.join(ends.withColumnRenamed("node", "component"), "component", "left").select(
+            "node", F.coalesce("parent", "component").alias("component")).checkpoint()
+        left = left.join(ends, "node").select(F.col("parent").alias("node"), "link").distinct()

@@ -9,8 +9,7 @@ A mapping is ``{source_field, target_field, kind, transform}``:
   ``transform.default``. A match to an empty target gives ''.
 
 Output has one row per input row (lookups never multiply rows) and only the target fields, in first-mapped
-order; a target mapped twice takes the later mapping. Cross-references are configuration: their size is
-checked and they are broadcast when small, otherwise joined by shuffle.
+order; a target mapped twice takes the later mapping. How a cross-reference is joined is left to the optimizer.
 """
 
 from __future__ import annotations
@@ -26,7 +25,6 @@ from tidemark.functions.text import col_or_null, strip_ws, text_of
 
 KINDS = ("one_to_one", "static", "xref", "lookup")
 STRING_OPS = ("trim", "upper", "lower")
-BROADCAST_XREF_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -77,17 +75,13 @@ def xref_conflicts(xref: DataFrame) -> DataFrame:
 def checked_xref(xref: DataFrame, names: list[str]) -> DataFrame:
     """Distinct (name, source_value, target_value) of the named tables; a conflicting entry is an error."""
     used = xref.where(F.col("name").isin(names)).select("name", "source_value", "target_value").distinct()
-    bad = xref_conflicts(used).limit(5).collect()
+    # Rows are distinct here, so a second one is another target, NULL included.
+    bad = used.groupBy("name", "source_value").count().where("count > 1").limit(5).collect()
     if bad:
-        raise ValueError(f"cross-reference maps one value to several targets: {[tuple(r)[:3] for r in bad]}")
+        raise ValueError(f"cross-reference maps one value to several targets: {[tuple(r)[:2] for r in bad]}")
     return used
 
 
-def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    n = df.count()
-    return F.broadcast(df) if n <= BROADCAST_XREF_ROWS else df
-
-
 def apply_mappings(df: DataFrame, mappings: list[Mapping], xref: DataFrame | None = None,
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Map every row of df to the target fields (see module doc); ``keep`` source columns are appended
@@ -102,12 +96,11 @@ def apply_mappings(df: DataFrame, mappings: list[Mapping], xref: DataFrame | Non
         if xref is None:
             raise ValueError("lookups need a cross-reference table")
         table = checked_xref(xref, sorted({m.xref_name for m in lookups}))
-        small = _maybe_broadcast(table)
         for i, m in enumerate(lookups):
             src, dtype = col_or_null(df, m.source_field)
             key = f"__xk{i}"
             out = out.withColumn(key, text_of(src, dtype))
-            side = small.where(F.col("name") == m.xref_name).select(
+            side = table.where(F.col("name") == m.xref_name).select(
                 F.col("source_value").alias(f"__xs{i}"), F.col("target_value").alias(f"__xt{i}"),
                 F.lit(True).alias(f"__xm{i}"),
             )
@@ -129,10 +122,7 @@ def apply_mappings(df: DataFrame, mappings: list[Mapping], xref: DataFrame | Non
 
 def mappings_for(field_mappings: DataFrame, object_name: str) -> list[Mapping]:
     """Mapping specs of one target object in mapping_id order (configuration, read to the driver)."""
-    from tidemark.sources.estate import config_rows
-
-    rows = config_rows(field_mappings.where(F.col("object_name") == object_name).orderBy("mapping_id"),
-                       "field_mappings")
+    rows = field_mappings.where(F.col("object_name") == object_name).orderBy("mapping_id").collect()
     return [Mapping.from_json(r["source_field"], r["target_field"], r["kind"], r["transform"]) for r in rows]
 
 
@@ -140,7 +130,7 @@ def translate(df: DataFrame, column: str, xref: DataFrame, name: str, default: s
               output: str) -> DataFrame:
     """df with ``output`` = the cross-reference translation of ``column``'s text (default when unmatched)."""
     m = Mapping(column, output, "xref", {"xref": name, "default": default})
-    table = _maybe_broadcast(checked_xref(xref, [m.xref_name]))
+    table = checked_xref(xref, [m.xref_name])
     src, dtype = col_or_null(df, m.source_field)
     side = table.where(F.col("name") == m.xref_name).select(
         F.col("source_value").alias("__xs"), F.col("target_value").alias("__xt"), F.lit(True).alias("__xm"))

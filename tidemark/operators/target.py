@@ -4,8 +4,8 @@ A load submits batches of lines. A batch whose idempotency key was used before (
 one) changes nothing and returns the first receipt. Valid lines of the other batches are upserted by key text,
 a later line replacing the whole record; invalid lines are stored as rejects of their job. Batch order and
 "later" are given by ordering columns, so all of it is a pure grouping (``max_by`` per key, ``min`` per
-idempotency key): no batch-by-batch loop. A load filters the held state by the keys it touches (a broadcast
-anti-join under a checked bound) and adds its own latest records.
+idempotency key): no batch-by-batch loop. A load filters the held state by the keys it touches and adds its
+own latest records.
 
 Target folder layout (one load = one version, published by a marker written last)::
 
@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import new_run_dir
+from tidemark.session import checkpoint_dir, new_run_dir
 from tidemark.sources.snapshots import latest_version, new_version_id, publish, published_versions
 
 
@@ -92,7 +92,9 @@ class Target:
         spark = self.spark
         prior_ledger = self.ledger()
         prior_state = self.state()
-        checked = validate(lines, self.required)
+        # Computed once: state, rejects and receipts are all derived from the checked lines.
+        checkpoint_dir(spark)
+        checked = validate(lines, self.required).checkpoint()
         batches = checked.groupBy(batch_order, "idempotency_key").agg(
             F.count_if(F.col("valid")).alias("accepted"), F.count_if(~F.col("valid")).alias("rejected"))
         first = batches.groupBy("idempotency_key").agg(F.min(batch_order).alias("__first"))

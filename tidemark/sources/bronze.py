@@ -135,3 +135,10 @@ def integrity_check(spark: SparkSession, base: str, version_id: str) -> DataFram
               .when(F.col("sha256_actual").isNull(), F.lit("missing"))
               .when(F.col("expected") == F.col("sha256_actual"), F.lit("ok")).otherwise(F.lit("changed")))
     return j.select("file_name", status.alias("status"), "sha256_actual")
+
+
+def integrity_report(spark: SparkSession, base: str, version_id: str) -> DataFrame:
+    """The result of an integrity check, stored as evidence beside the versions and read back. Each check adds a report."""
+    path = f"{base.rstrip('/')}/_integrity/{version_id}/report-{uuid.uuid4().hex}"
+    integrity_check(spark, base, version_id).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -1,16 +1,12 @@
-"""Per-key state functions for ``applyInPandasWithState``.
+"""Verification of audit chains as their entries arrive, as a state function for ``applyInPandasWithState``.
 
-Each function keeps a small state per key in Spark's state store (checkpointed with the query) and emits
-delta rows, so a micro-batch costs work in proportion to its own rows, never to everything seen so far.
-Rows of one key arrive as an iterator of Arrow batches: counting and version keeping stream through them, so a
-key holding a large share of the input is never held in memory; chain verification sorts one micro-batch's
-entries of a chain, bounded by the micro-batch size.
+Each chain keeps its last hash, entry count and first broken entry in Spark's state store (checkpointed with the query). One
+micro-batch's entries of a chain are sorted in memory, which ``files_per_batch`` bounds.
 """
 
 from __future__ import annotations
 
 import hashlib
-from decimal import Decimal
 from typing import Iterator
 
 import pandas as pd
@@ -32,61 +28,6 @@ def _none(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
 
 
-# Latest version per key, reduced to the contribution of each version to per-currency totals.
-
-TOTALS_STATE = StructType([StructField("ord", StringType()), StructField("currency", StringType()),
-                           StructField("amount", StringType())])
-TOTALS_DELTA = StructType([StructField("currency", StringType()), StructField("amount", StringType()),
-                           StructField("rows", LongType())])
-
-
-def latest_contribution(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the greatest ``ord`` version of a key; when it changes, retract the old version's
-    (currency, amount, 1) and add the new one's. Exact repeats and older versions change nothing."""
-    best = None
-    for pdf in pdfs:
-        if len(pdf):
-            i = pdf["ord"].idxmax()
-            cand = (pdf.at[i, "ord"], _none(pdf.at[i, "currency"]), _none(pdf.at[i, "amount"]))
-            if best is None or cand[0] > best[0]:
-                best = cand
-    if best is None:
-        return
-    held = state.get if state.exists else None
-    if held is not None and held[0] >= best[0]:
-        return
-    rows = []
-    if held is not None:
-        rows.append((held[1], None if held[2] is None else str(-Decimal(held[2])), -1))
-    rows.append((best[1], best[2], 1))
-    state.update(best)
-    yield pd.DataFrame(rows, columns=["currency", "amount", "rows"])
-
-
-# Row counts per duplicate-rule key.
-
-COUNT_STATE = StructType([StructField("n", LongType())])
-COUNT_DELTA = StructType([StructField("rule_id", LongType()), StructField("rows", LongType()),
-                          StructField("failed", LongType())])
-
-
-def _dup_failed(n: int) -> int:
-    return n if n > 1 else 0
-
-
-def key_count_delta(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add this micro-batch's rows of a key; emit the change of the rule's row count and failed count (every
-    member of a group of two or more fails, so a key's status changes as its rows arrive)."""
-    rule_id = int(key[0])
-    new = sum(len(p) for p in pdfs)
-    if new == 0:
-        return
-    old = state.get[0] if state.exists else 0
-    total = old + new
-    state.update((total,))
-    yield pd.DataFrame([(rule_id, new, _dup_failed(total) - _dup_failed(old))], columns=["rule_id", "rows", "failed"])
-
-
 # Audit chain verification.
 
 CHAIN_STATE = StructType([StructField("last_entry_id", LongType()), StructField("last_hash", StringType()),
