@@ -9,7 +9,7 @@ import duckdb
 
 ESTATE_TABLES = [
     "ap_suppliers", "ap_invoices", "target_records", "load_submissions", "audit_log", "column_catalog",
-    "extract_statements", "dq_rules", "field_mappings", "xref_values",
+    "extract_statements", "dq_rules", "field_mappings", "xref_values", "load_batches", "dq_results",
 ]
 
 

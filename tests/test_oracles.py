@@ -18,6 +18,7 @@ CASES = [
     (load_jobs.load_upsert, load_jobs.LOAD_UPSERT_SQL),
     (load_jobs.supplier_load_submit, load_jobs.SUPPLIER_LOAD_SUBMIT_SQL),
     (load_jobs.load_errors, load_jobs.LOAD_ERRORS_SQL),
+    (load_jobs.load_run_reconcile, load_jobs.LOAD_RUN_RECONCILE_SQL),
     (mapping_jobs.map_xref, mapping_jobs.MAP_XREF_SQL),
     (mapping_jobs.xref_conflicts, mapping_jobs.XREF_CONFLICTS_SQL),
     (mapping_jobs.apply_mappings, mapping_jobs.APPLY_MAPPINGS_SQL),
@@ -30,6 +31,7 @@ CASES = [
     (quality_reports.dq_length, quality_reports.DQ_LENGTH_SQL),
     (quality_reports.dq_ri_invoice_vendor, quality_reports.DQ_RI_INVOICE_VENDOR_SQL),
     (quality_reports.dq_business, quality_reports.DQ_BUSINESS_SQL),
+    (quality_reports.dq_rule_trend, quality_reports.DQ_RULE_TREND_SQL),
     (quality_reports.dq_duplicate_groups, quality_reports.DQ_DUPLICATE_GROUPS_SQL),
     (reconcile_jobs.reconcile_keys, reconcile_jobs.RECONCILE_KEYS_SQL),
     (reconcile_jobs.reconcile_run, reconcile_jobs.RECONCILE_RUN_SQL),

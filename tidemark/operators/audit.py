@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.canonical import audit_canonical, audit_canonical_value
+from tidemark.functions.canonical import audit_canonical
 from tidemark.functions.shipping import ship_by_value
 
 GENESIS = "0" * 64
@@ -92,49 +92,43 @@ def chain_heads(log: DataFrame) -> DataFrame:
     )
 
 
-_APPEND_SCHEMA = "entry_id long, workspace_id string, canonical string, prev_hash string, hash string"
+_APPEND_SCHEMA = "entry_id long, workspace_id string, canonical string, prev_hash string, hash string, place long"
 
 
-def _append_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    current_ws, prev = None, None
+def _link_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    chain, prev, place = object(), GENESIS, 0
     for pdf in batches:
-        out_prev, out_hash, out_canon = [], [], []
-        for ws, head, action, ref, details in zip(pdf["workspace_id"], pdf["__head"], pdf["action"],
-                                                  pdf["object_ref"], pdf["details"]):
-            if ws != current_ws:
-                current_ws = ws
-                prev = head if isinstance(head, str) else GENESIS
-            canonical = audit_canonical_value(
-                None if not isinstance(action, str) else action,
-                None if not isinstance(ref, str) else ref,
-                None if not isinstance(details, str) else details,
-            )
-            if canonical is None:
+        before, hashes, places = [], [], []
+        for ws, head, canonical in zip(pdf["workspace_id"], pdf["__head"], pdf["canonical"]):
+            if ws != chain:
+                chain, prev, place = ws, head if isinstance(head, str) else GENESIS, 0
+            if not isinstance(canonical, str):
                 raise ValueError(f"audit details of workspace {ws} are not valid JSON")
-            h = hashlib.sha256((prev + "|" + canonical).encode("utf-8")).hexdigest()
-            out_prev.append(prev)
-            out_hash.append(h)
-            out_canon.append(canonical)
-            prev = h
-        yield pd.DataFrame({"entry_id": pdf["entry_id"], "workspace_id": pdf["workspace_id"],
-                            "canonical": out_canon, "prev_hash": out_prev, "hash": out_hash})
+            before.append(prev)
+            prev = hashlib.sha256(f"{prev}|{canonical}".encode("utf-8")).hexdigest()
+            place += 1
+            hashes.append(prev)
+            places.append(place)
+        yield pdf[["entry_id", "workspace_id", "canonical"]].assign(prev_hash=before, hash=hashes, place=places)
 
 
 def append_chains(entries: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Stamp entries (workspace_id, entry_id, action, object_ref, details) with prev_hash and hash.
 
-    Each chain starts from its head hash in ``heads`` (workspace_id, head_hash) or 64 zeros. Rows are hash-
-    partitioned by workspace and sorted by entry_id within each partition; one Arrow-batched Python pass per
-    partition carries the running hash, so chains are hashed in parallel and no chain is held in memory.
-    Returns (entry_id, workspace_id, canonical, prev_hash, hash).
+    Each chain starts from its head hash in ``heads`` (workspace_id, head_hash) or 64 zeros. Canonical texts are made
+    before rows are gathered by chain, whatever the chain lengths; only the hash links are made in sequence, in one
+    Arrow-batched pass per partition, so no chain is held in memory.
+    Returns (entry_id, workspace_id, canonical, prev_hash, hash, place), place counting a chain's new entries from 1.
     """
-    base = entries.select("workspace_id", "entry_id", "action", "object_ref", "details")
+    canonical = audit_canonical(F.col("action"), F.col("object_ref"), F.col("details"))
+    base = entries.select("workspace_id", "entry_id", canonical.alias("canonical"))
     if heads is not None:
-        base = base.join(heads.select("workspace_id", F.col("head_hash").alias("__head")), "workspace_id", "left")
+        ends = heads.select(F.col("workspace_id").alias("__ws"), F.col("head_hash").alias("__head"))
+        base = base.join(ends, F.col("workspace_id").eqNullSafe(F.col("__ws")), "left").drop("__ws")
     else:
         base = base.withColumn("__head", F.lit(None).cast("string"))
     ordered = base.repartition("workspace_id").sortWithinPartitions("workspace_id", "entry_id")
-    return ordered.mapInPandas(_append_partition, _APPEND_SCHEMA)
+    return ordered.mapInPandas(_link_partition, _APPEND_SCHEMA)
 
 
 ship_by_value(__name__)

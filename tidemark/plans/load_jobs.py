@@ -125,3 +125,48 @@ def reconcile_target(spark: SparkSession, root: str, target: T.Target, failed_co
     R.samples(classes).write.mode("errorifexists").parquet(f"{run_dir}/samples")
     return spark.read.parquet(f"{run_dir}/summary").select(
         "source_count", "actual_count", "loaded_count", "missing_count", "unexpected_count", "failed_count", "status")
+
+
+def load_run_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Each load batch on its own: lines announced, received and rejected, and its suppliers found in the target.
+
+    A batch is reconciled when all announced lines came, none was rejected and every supplier is in the target. The
+    report is stored as evidence and read back.
+    """
+    announced = read_table(spark, root, "load_batches").groupBy("batch_id").agg(F.max("line_count").cast("long").alias("expected_count"))
+    lines = T.validate(read_table(spark, root, "load_submissions"), REQUIRED)
+    received = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("received_count"), F.count_if(~F.col("valid")).alias("failed_count"))
+    held = read_table(spark, root, "target_records").where("object_name = 'suppliers'").select(
+        F.col("record_key").alias("SupplierNumber"), F.lit(True).alias("held")).distinct()
+    found = lines.where("SupplierNumber <> ''").select("batch_id", "SupplierNumber").distinct().join(held, "SupplierNumber", "left").groupBy(
+        "batch_id").agg(F.count(F.lit(1)).alias("source_count"), F.count("held").alias("loaded_count"))
+    counts = ["received_count", "failed_count", "source_count", "loaded_count"]
+    per_batch = announced.unionByName(received, True).unionByName(found, True).groupBy("batch_id").agg(
+        F.max("expected_count").alias("expected_count"), *(F.coalesce(F.max(c), F.lit(0)).alias(c) for c in counts))
+    unmatched = F.col("source_count") - F.col("loaded_count")
+    status = F.when((F.col("failed_count") == 0) & (unmatched == 0) & (F.col("received_count") == F.col("expected_count")), "reconciled").when(
+        F.col("loaded_count") > 0, "partial").otherwise("failed")
+    run_dir = new_run_dir(spark, "reconcile-batches")
+    per_batch.withColumns({"unmatched_count": unmatched, "status": status}).write.mode("errorifexists").parquet(run_dir)
+    return spark.read.parquet(run_dir)
+
+
+LOAD_RUN_RECONCILE_SQL = """
+WITH lines AS (
+  SELECT batch_id, nullif("SupplierNumber", '') AS n,
+         coalesce("SupplierNumber", '') = '' OR coalesce("SupplierName", '') = '' OR coalesce("TaxId", '') = '' AS failed
+  FROM load_submissions),
+held AS (SELECT DISTINCT record_key AS n, true AS held FROM target_records WHERE object_name = 'suppliers'),
+per_batch AS (
+  SELECT batch_id, count(*) AS received, count(*) FILTER (WHERE failed) AS failed, count(DISTINCT n) AS source,
+         count(DISTINCT n) FILTER (WHERE held) AS loaded
+  FROM lines LEFT JOIN held USING (n) GROUP BY batch_id),
+announced AS (SELECT batch_id, max(line_count) AS expected FROM load_batches GROUP BY batch_id),
+both_sides AS (
+  SELECT coalesce(a.batch_id, p.batch_id) AS batch_id, expected, coalesce(received, 0) AS received, coalesce(failed, 0) AS failed,
+         coalesce(source, 0) AS source, coalesce(loaded, 0) AS loaded
+  FROM announced a FULL JOIN per_batch p ON a.batch_id IS NOT DISTINCT FROM p.batch_id)
+SELECT *, source - loaded AS unmatched,
+       CASE WHEN failed = 0 AND source = loaded AND received = expected THEN 'reconciled' WHEN loaded > 0 THEN 'partial' ELSE 'failed' END
+FROM both_sides
+"""

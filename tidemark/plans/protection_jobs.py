@@ -87,6 +87,45 @@ def supplier_dedup_clusters(spark: SparkSession, root: str, keys: P.KeyRing) ->
         F.col("node").alias("vendor_id"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
+def supplier_index_groups(spark: SparkSession, root: str, keys: P.KeyRing) -> DataFrame:
+    """All members of every blind index that two or more suppliers share, with their number; nothing is decrypted."""
+    sup = read_table(spark, root, "ap_suppliers").where("vendor_id is not null")
+    columns = [c for c, choice in SUPPLIER_POLICY.items() if choice == "aead_blind_index"]
+    indexes = F.array(*(F.struct(F.lit(c).alias("column_name"), crypto.blind_index(F.col(c), keys.index_key, c).alias("blind_index")) for c in columns))
+    members = sup.select("vendor_id", F.inline(indexes)).where("blind_index is not null").distinct()
+    shared = members.groupBy("column_name", "blind_index").agg(F.count(F.lit(1)).alias("supplier_count")).where("supplier_count > 1")
+    return members.join(shared, ["column_name", "blind_index"]).select("column_name", "blind_index", "vendor_id", "supplier_count")
+
+
+def supplier_version_diff(spark: SparkSession, root: str, keys: P.KeyRing) -> DataFrame:
+    """Suppliers added, removed or changed between two extracts, each kept as an encrypted snapshot.
+
+    Plaintexts are compared, since equal values have different ciphertexts; they are never written. The time of
+    extraction is no content. changed_columns lists the columns whose sets of values differ, in table order.
+    """
+    sides = []
+    for number, table in enumerate(("ap_suppliers", "ap_suppliers_next")):
+        base = f"{workspace_dir(spark)}/bronze/{table}"
+        version = B.write_bronze(spark, base, table, P.encrypt_by_policy(read_table(spark, root, table), SUPPLIER_POLICY, keys), key_version=keys.key_version)
+        plain = P.decrypt_by_policy(B.read_bronze(spark, base, version), SUPPLIER_POLICY, keys)
+        sides.append(plain.drop("extracted_at", *(c for c in plain.columns if c.endswith("_bidx"))).withColumns(
+            {"in_first": F.lit(number == 0), "in_second": F.lit(number == 1)}))
+    columns = [c for c in sides[0].columns if c not in ("vendor_id", "in_first", "in_second")]
+    where = [F.max("in_first").alias("in_first"), F.max("in_second").alias("in_second")]
+    contents = sides[0].unionByName(sides[1]).groupBy("vendor_id", *columns).agg(*where)
+    differs = F.col("in_first") != F.col("in_second")
+    changes = contents.groupBy("vendor_id").agg(*where, F.max(differs).alias("differs")).where("differs").select(
+        "vendor_id", F.when(~F.col("in_second"), "removed").when(~F.col("in_first"), "added").otherwise("changed").alias("change"))
+    values = F.array(*(F.struct(F.lit(i).alias("at"), F.col(c).cast("string").alias("value")) for i, c in enumerate(columns)))
+    per_column = contents.join(changes.where("change = 'changed'").select("vendor_id"), "vendor_id", "left_semi").select(
+        "vendor_id", "in_first", "in_second", F.inline(values)).groupBy("vendor_id", "at", "value").agg(*where).where(differs)
+    names = F.array(*map(F.lit, columns))
+    listed = per_column.groupBy("vendor_id").agg(F.array_sort(F.collect_set("at")).alias("at")).select(
+        "vendor_id", F.transform("at", lambda i: F.get(names, i)).alias("changed_columns"))
+    return changes.join(listed, "vendor_id", "left").select(
+        "vendor_id", "change", F.coalesce("changed_columns", F.array().cast("array<string>")).alias("changed_columns"))
+
+
 def wrap_keys(spark: SparkSession, data_keys: DataFrame, keys: P.KeyRing) -> DataFrame:
     """Wrap (domain, dek) data keys under the master key and publish the wrapped-key table.
 
