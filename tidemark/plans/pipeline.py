@@ -43,12 +43,13 @@ def migrate_suppliers(spark: SparkSession, root: str, keys: P.KeyRing, idempoten
     # Map: decrypt Bronze, map, publish Gold.
     mapped = PJ.supplier_gold(spark, root, keys, bronze_base, version, keep=("extracted_at", "vendor_id"))
     gold_fields = [c for c in mapped.columns if c not in ("extracted_at", "vendor_id")]
-    gold = replace_dataset(spark, f"{workspace_dir(spark)}/gold/suppliers", mapped.select(*gold_fields))
+    # This Gold keeps the order columns, so that the load reads it instead of decrypting and mapping again.
+    gold = replace_dataset(spark, f"{workspace_dir(spark)}/gold/supplier_migration", mapped)
     gold_rows = gold.count()
 
     # Load: one batch of all Gold rows, ordered by (extracted_at, vendor_id), into an empty target.
     target = T.Target(spark, new_run_dir(spark, "target"), "SupplierNumber", GOLD_REQUIRED, gold_fields)
-    lines = mapped.withColumn("idempotency_key", F.lit(idempotency_key)).withColumn("batch", F.lit(1))
+    lines = gold.withColumn("idempotency_key", F.lit(idempotency_key)).withColumn("batch", F.lit(1))
     receipt = target.submit(lines, "batch", ["extracted_at", "vendor_id"]).first()
     accepted, rejected = int(receipt["accepted"]), int(receipt["rejected"])
 
@@ -73,7 +74,7 @@ def migrate_suppliers(spark: SparkSession, root: str, keys: P.KeyRing, idempoten
     stages = [
         ("extract", f"bronze/ap_suppliers/{version}", {"rows": bronze_rows, "key_version": keys.key_version}),
         ("dq", "ap_suppliers", {"rules_failing": rules_failing}),
-        ("map", "gold/suppliers", {"rows": gold_rows}),
+        ("map", "gold/supplier_migration", {"rows": gold_rows}),
         ("load", f"job-{idempotency_key}", {"accepted": accepted, "rejected": rejected}),
         ("readback", "suppliers", {"rows": read_back.count()}),
         ("reconcile", "suppliers", {"status": rec["status"], "missing": int(rec["missing_count"])}),
