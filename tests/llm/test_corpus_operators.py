@@ -167,6 +167,13 @@ def test_quality_rules(spark, docs, empty):
     assert text_counts("a b c d e x a b c d e\n\nq\nq")[:5] == (13, 13, 0, 1, 10)
 
 
+def test_quality_rules_need_few_labels(spark):
+    texts, labels = _labelled(spark, 1000)
+    texts = texts.withColumn("lang", F.element_at(F.array(*map(F.lit, ("en", "de", "fr", "es"))), (F.floor(F.col("doc_id") / 4) % 4 + 1).cast("int")))
+    kept = {r.doc_id: r.kept for r in apply_rules(texts, labels).collect()}
+    assert all(kept[i] == (i % 4 != 0) for i in kept)
+
+
 def test_balanced_shards(spark, docs, empty):
     rows = spark.createDataFrame([(i, "same" if i % 3 == 0 else f"t{i // 2}") for i in range(200)], "doc_id long, text string")
     placed = balanced_shards(rows, 7).collect()

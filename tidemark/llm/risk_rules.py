@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs are proven on labelled documents to reject few good ones.
 
-A rule rejects texts whose measure lies above a cutoff. Per stratum, cutoffs are tried from the most lenient to the
-strictest on the good documents of a labelled holdout. A cutoff stands as long as an exact binomial test shows that it
-rejects no more than the rule's part of the risk; testing ends at the first that fails. The error of the tests is shared
-out over all rules and strata, so all cutoffs hold at once.
+A rule rejects texts whose measure lies above a cutoff. All cutoffs of a stratum are tightened together, from the most
+lenient to the strictest, along a path that doesn't depend on the documents. Each step is tried on the good documents of
+a labelled holdout and stands as long as an exact binomial test shows that its rules together reject no more than the
+risk; testing ends at the first that fails. The error of the tests is shared out over the strata, so all cutoffs hold at
+once. With four strata, 144 good documents are enough to prove a first cutoff.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ from tidemark.llm.tables import stored
 RISK = 0.03
 ERROR = 0.05
 
-#: The measures with a cutoff, and the width of the steps between cutoffs.
-STEPS = {"symbol_share": 0.005, "punctuation_share": 0.005, "upper_share": 0.005, "repeat_share": 0.01,
-         "dup_line_share": 0.01, "word_length": 0.1}
-#: Values from this number of steps on count as one.
+#: The measures with a cutoff, and a value that ordinary prose seldom exceeds: the cutoffs at the middle step.
+USUAL = {"symbol_share": 0.02, "punctuation_share": 0.06, "upper_share": 0.06, "repeat_share": 0.1,
+         "dup_line_share": 0.2, "word_length": 7.0}
+#: What all cutoffs grow by from one step to the next, and the last step, from which on values count as one.
+GROWTH = 1.05
 MOST_STEPS = 200
 
 
@@ -49,18 +51,20 @@ def strictest_step(good: dict[int, int], risk: float, error: float) -> int | Non
     return found
 
 
-def _steps() -> dict[str, Column]:
-    return {name: F.least(F.lit(MOST_STEPS), F.ceil(shares()[name] / width)).cast("int") for name, width in STEPS.items()}
+def _step() -> Column:
+    """The step whose cutoffs a text just passes, set by the measure that is furthest above its usual value."""
+    furthest = F.greatest(F.lit(GROWTH ** -MOST_STEPS), *(shares()[name] / usual for name, usual in USUAL.items()))
+    step = F.ceil(F.log(furthest) / math.log(GROWTH)) + MOST_STEPS // 2
+    return F.greatest(F.lit(0), F.least(F.lit(MOST_STEPS), step)).cast("int")
 
 
-def cutoffs(good: DataFrame) -> dict[tuple[str | None, str], int]:
-    """The strictest proven step per stratum and measure, from the steps of good documents."""
-    long = good.select("stratum", F.explode(F.create_map(*(x for n in STEPS for x in (F.lit(n), F.col(n))))).alias("rule", "step"))
-    seen: dict[tuple[str | None, str], dict[int, int]] = {}
-    for r in long.groupBy("stratum", "rule", "step").count().collect():
-        seen.setdefault((r.stratum, r.rule), {})[r.step] = r["count"]
-    found = {key: strictest_step(steps, RISK / len(STEPS), ERROR / len(seen)) for key, steps in seen.items()}
-    return {key: step for key, step in found.items() if step is not None}
+def cutoffs(good: DataFrame) -> dict[str | None, int]:
+    """The strictest proven step per stratum, from the steps of good documents."""
+    seen: dict[str | None, dict[int, int]] = {}
+    for r in good.groupBy("stratum", "step").count().collect():
+        seen.setdefault(r.stratum, {})[r.step] = r["count"]
+    found = {stratum: strictest_step(steps, RISK, ERROR / len(seen)) for stratum, steps in seen.items()}
+    return {stratum: step for stratum, step in found.items() if step is not None}
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -75,9 +79,9 @@ def apply_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     """
     counted = stored(with_text_counts(docs, text_col, doc=F.col(id_col).cast("long"), stratum=F.col(stratum_col).cast("string")), "counts")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    judged = counted.withColumns({"base_failed": failed, **_steps()})
+    judged = counted.withColumns({"base_failed": failed, "step": _step()})
     good = labels.where(F.col(label_col) == 1).select(F.col(id_col).cast("long").alias("doc")).distinct()
     rejected = F.lit(False)
-    for (stratum, rule), step in cutoffs(judged.where("not base_failed").join(good, "doc", "left_semi")).items():
-        rejected = rejected | (F.col("stratum").eqNullSafe(F.lit(stratum)) & (F.col(rule) > step))
+    for stratum, step in cutoffs(judged.where("not base_failed").join(good, "doc", "left_semi")).items():
+        rejected = rejected | (F.col("stratum").eqNullSafe(F.lit(stratum)) & (F.col("step") > step))
     return judged.select(F.col("doc").alias(id_col), *COUNTS, "base_failed", (~F.col("base_failed") & ~rejected).alias("kept"))
