@@ -229,6 +229,16 @@ def test_archive_audit_finds_damage(spark, empty):
     assert audit(spark, f"{base}/c", f"{base}/d").where("status = 'unexpected'").count() == 2
 
 
+def test_archive_audit_follows_records_that_moved(spark):
+    pages = spark.range(100).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.concat(F.lit("page "), "id").alias("html")).coalesce(1)
+    base = new_run_dir(spark, "archives")
+    write_archive(pages.where("page_id <> 90"), f"{base}/a")
+    write_archive(pages.where("page_id <> 20").withColumn("html", F.when(F.col("page_id") == 50, "longer than before").otherwise(F.col("html"))), f"{base}/b")
+    found = {r.record_id: r.status for r in audit(spark, f"{base}/a", f"{base}/b").collect()}
+    assert len(found) == 100 and {k: v for k, v in found.items() if v != "intact"} == {
+        "<urn:page:20>": "missing", "<urn:page:50>": "changed", "<urn:page:90>": "unexpected"}
+
+
 def test_pipeline_stages_on_odd_rows(spark, docs, empty, tmp_path):
     import corpus_pipeline
 

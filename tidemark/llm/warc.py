@@ -1,8 +1,8 @@
 """Web archives in WARC files, and audits that find where two replicas of an archive differ.
 
-Every record is hashed. Hashes of neighbouring records, in the order of their offsets, are hashed together level by
-level up to one root per file. Two replicas are compared from their roots down, and only branches that differ are
-followed, so the cost of an audit follows the damage and not the size of the archive.
+Every record is hashed. Hashes of neighbouring records, in their order, are hashed together level by level up to one
+root per file. Two replicas are compared from their roots down, and only branches that differ are followed. The records
+found there are matched by id and content, wherever in the file they lie.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import stored
@@ -75,21 +75,19 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def tree_levels(records: DataFrame) -> list[DataFrame]:
     """Hash trees of archives: the records' level first, then each level of ranges, up to one root per archive.
 
-    A range's digest covers its children's digests in order and the offsets between which it lies.
+    A range's digest covers its children's digests in order.
     """
-    level = records.select("archive", F.col("position").alias("node"), "start", (F.col("start") + F.col("length")).alias("end"), "digest")
-    levels = [stored(level, "level")]
+    levels = [stored(records.select("archive", F.col("position").alias("node"), "digest"), "level")]
     while not levels[-1].where("node > 0").isEmpty():
         children = F.array_sort(F.collect_list(F.struct("node", "digest")))
-        up = levels[-1].groupBy("archive", F.floor(F.col("node") / FAN_OUT).alias("parent")).agg(
-            F.min("start").alias("start"), F.max("end").alias("end"), children.alias("children"))
-        digest = F.unhex(F.sha2(F.concat(F.encode(F.concat_ws("-", "start", "end"), "utf-8"), F.unhex(F.array_join(F.transform("children", lambda c: F.hex(c["digest"])), ""))), 256))
-        levels.append(stored(up.select("archive", F.col("parent").alias("node"), "start", "end", digest.alias("digest")), "level"))
+        up = levels[-1].groupBy("archive", F.floor(F.col("node") / FAN_OUT).alias("parent")).agg(children.alias("children"))
+        digest = F.unhex(F.sha2(F.unhex(F.array_join(F.transform("children", lambda c: F.hex(c["digest"])), "")), 256))
+        levels.append(stored(up.select("archive", F.col("parent").alias("node"), digest.alias("digest")), "level"))
     return levels
 
 
-def damaged_records(left: DataFrame, right: DataFrame) -> DataFrame:
-    """(archive, position) of the records that two replicas don't share, found from the roots down."""
+def differing_places(left: DataFrame, right: DataFrame) -> DataFrame:
+    """(archive, position) where two replicas don't hold the same record, found from the roots down."""
     a, b = tree_levels(left), tree_levels(right)
     spark = left.sparkSession
     depth = max(len(a), len(b))
@@ -101,24 +99,41 @@ def damaged_records(left: DataFrame, right: DataFrame) -> DataFrame:
             nodes = levels[height] if height < len(levels) else spark.createDataFrame([], levels[0].schema)
             if suspects is not None:
                 nodes = nodes.withColumn("parent", F.floor(F.col("node") / FAN_OUT)).join(suspects, ["archive", "parent"], "left_semi")
-            sides.append(nodes.select("archive", "node", F.struct("start", "end", "digest").alias("seen")))
+            sides.append(nodes.select("archive", "node", F.col("digest").alias("seen")))
         one, two = sides
         differ = one.join(two.withColumnRenamed("seen", "other"), ["archive", "node"], "full").where(~F.col("seen").eqNullSafe(F.col("other")))
         suspects = stored(differ.select("archive", F.col("node").alias("parent")), "suspects")
     return suspects.withColumnRenamed("parent", "position")
 
 
+def _matched(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """The records of two sides with their status: equal ones are paired first, then those that share an id.
+
+    Records that repeat are paired in their order. One without an id has no partner but an equal one.
+    """
+    both = ours.withColumn("side", F.lit("ours")).unionByName(theirs.withColumn("side", F.lit("theirs")))
+    same = ["archive", "record_id", "digest"]
+    both = both.withColumn("nth", F.row_number().over(Window.partitionBy("side", *same).orderBy("position")))
+    both = stored(both.withColumn("equal", F.count("*").over(Window.partitionBy(*same, "nth")) == 2), "matches")
+    who = F.coalesce("record_id", F.concat_ws(" ", "side", "position"))
+    rest = both.where("not equal").withColumn("who", who)
+    rest = rest.withColumn("nth", F.row_number().over(Window.partitionBy("side", "archive", "who").orderBy("position")))
+    place = F.struct("position", "record_id", "start", "length")
+    pairs = rest.groupBy("archive", "who", "nth").agg(*(F.max(F.when(F.col("side") == side, place)).alias(side) for side in ("ours", "theirs")))
+    status = F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "unexpected").otherwise("changed")
+    return both.where("equal and side = 'ours'").select("archive", place.alias("place"), F.lit("intact").alias("status")).unionByName(
+        pairs.select("archive", F.coalesce("ours", "theirs").alias("place"), status.alias("status"))).select("archive", "place.*", "status")
+
+
 def audit(spark: SparkSession, path: str, replica: str) -> DataFrame:
     """One row per record of either replica: archive, position, record_id, start, length and status.
 
-    status is intact, changed (bytes or place differ), missing (not in the replica) or unexpected (only there). Records
-    are matched by their position in a file, so records behind a missing one count as changed. Empty archives give no rows.
+    status is intact, changed (other bytes under the same id), missing (not in the replica's file) or unexpected (only
+    there). A record that only moved within its file is intact. Places are those in the first archive, and in the replica
+    for unexpected records. Empty archives give no rows.
     """
     ours, theirs = stored(read_records(spark, path), "records"), stored(read_records(spark, replica), "records")
-    bad = damaged_records(ours, theirs).withColumn("differs", F.lit(True))
-    extra = theirs.join(ours, ["archive", "position"], "left_anti").withColumn("status", F.lit("unexpected"))
-    lost = theirs.select("archive", "position", F.lit(True).alias("there")).join(bad, ["archive", "position"], "left_semi")
-    known = ours.join(bad, ["archive", "position"], "left").join(lost, ["archive", "position"], "left").withColumn(
-        "status", F.when(F.col("differs").isNull(), "intact").when(F.col("there"), "changed").otherwise("missing"))
+    places = differing_places(ours, theirs)
+    found = _matched(*(side.join(places, ["archive", "position"], "left_semi") for side in (ours, theirs)))
     columns = ["archive", "position", "record_id", "start", "length", "status"]
-    return known.select(*columns).unionByName(extra.select(*columns))
+    return ours.join(places, ["archive", "position"], "left_anti").withColumn("status", F.lit("intact")).select(*columns).unionByName(found.select(*columns))
