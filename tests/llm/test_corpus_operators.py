@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -239,6 +240,24 @@ def test_archive_audit_follows_records_that_moved(spark):
         "<urn:page:20>": "missing", "<urn:page:50>": "changed", "<urn:page:90>": "unexpected"}
 
 
+def test_archive_audit_reads_past_damaged_bytes(spark):
+    pages = spark.range(60).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.repeat(F.sha2(F.col("id").cast("string"), 512), 9).alias("html")).coalesce(1)
+    base = new_run_dir(spark, "archives")
+    for name in "ab":
+        write_archive(pages, f"{base}/{name}")
+    records = {r.position: r for r in read_records(spark, f"{base}/b").collect()}
+    file = next(Path(base.removeprefix("file:"), "b").glob("part-*"))
+    # Damage made up for the test: flipped bytes in a record's checksum and in another's first bytes, and a lost end.
+    content = bytearray(file.read_bytes())
+    content[records[10].start + records[10].length - 6] ^= 255
+    content[records[30].start] ^= 255
+    file.write_bytes(content[:-20])
+    found = audit(spark, f"{base}/a", f"{base}/b").where("status <> 'intact'").collect()
+    assert sorted((r.position, r.record_id, r.status) for r in found if r.record_id) == [
+        (10, "<urn:page:10>", "damaged"), (30, "<urn:page:30>", "missing"), (59, "<urn:page:59>", "damaged")]
+    assert [(r.position, r.status) for r in found if not r.record_id] == [(30, "damaged")]
+
+
 def test_pipeline_stages_on_odd_rows(spark, docs, empty, tmp_path):
     import corpus_pipeline
 
