@@ -258,6 +258,14 @@ def test_archive_audit_reads_past_damaged_bytes(spark):
     assert [(r.position, r.status) for r in found if not r.record_id] == [(30, "damaged")]
 
 
+def test_archive_records_with_long_headers_and_bodies(spark):
+    pages = spark.range(4).select(F.col("id").alias("page_id"), F.expr("repeat('u', if(id = 1, 70000, 9))").alias("url"),
+                                  F.expr("repeat('b', if(id = 2, 17000000, 9))").alias("html")).coalesce(1)
+    path = f"{new_run_dir(spark, 'archives')}/a"
+    write_archive(pages, path)
+    assert sorted(r.record_id for r in read_records(spark, path).where("digest is not null").collect()) == [f"<urn:page:{i}>" for i in range(4)]
+
+
 def test_pipeline_stages_on_odd_rows(spark, docs, empty, tmp_path):
     import corpus_pipeline
 

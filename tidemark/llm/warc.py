@@ -99,8 +99,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if record == b"":
                     continue
                 head = _readable(content[start:end]) if record is None else record
-                gap = head.find(_BLANK_LINE, 0, 65_536)
-                name = _ID.search(head, 0, gap + 2) if gap > 0 else _ID.search(head) if record is None else None
+                gap = head.find(_BLANK_LINE)
+                name = _ID.search(head, 0, gap + 2 if gap >= 0 else len(head))
                 rows.append((archive, len(rows), start, end - start, name[1].decode("utf-8", "replace") if name else None,
                              None if record is None else hashlib.sha256(record).digest()))
             yield pa.RecordBatch.from_arrays(
