@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.alignment import align_tokens, judge_links
 from tidemark.llm.bpe import encode_and_decode
 from tidemark.llm.line_dedup import LineIndex
 from tidemark.llm.minhash import near_duplicates
 from tidemark.llm.packing import pack
+from tidemark.llm.passages import find_passages
 from tidemark.llm.pivots import near_vectors
 from tidemark.llm.risk_rules import apply_rules
 from tidemark.llm.rule_ensemble import score_quality
 from tidemark.llm.sharding import balanced_shards
+from tidemark.llm.tables import stored
 from tidemark.llm.token_cache import count_tokens
 from tidemark.session import new_run_dir
 
@@ -74,3 +77,17 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A place for every document in 24 shards with equal row counts, equal texts together where they fit."""
     placed = balanced_shards(_table(spark, sf_dir, "documents"), 24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of every document match, and how usual the links between them are in the corpus."""
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = stored(align_tokens(_table(spark, sf_dir, "documents")).withColumn("groups_sha256", groups).drop("groups"), "aligned")
+    return judge_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's words that lie in a passage of a benchmark item, and the items that it holds passages of."""
+    found = find_passages(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
