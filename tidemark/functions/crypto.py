@@ -43,7 +43,10 @@ def key_column(key: bytes) -> Column:
     return _KEY_COLUMNS[slot]
 
 
-def _check_key(key: bytes) -> Column:
+def _check_key(key: bytes | Column) -> Column:
+    """The key as a column. A key that is a column already, such as one unwrapped inside the plan, is taken as it is."""
+    if isinstance(key, Column):
+        return key
     if not isinstance(key, (bytes, bytearray)) or len(key) != 32:
         raise ValueError("an AES-256 key of exactly 32 bytes is required")
     return key_column(key)
@@ -54,7 +57,7 @@ def b64(binary: Column) -> Column:
     return F.regexp_replace(F.base64(binary), r"[\r\n]", "")
 
 
-def encrypt(value: Column, key: bytes, aad: str) -> Column:
+def encrypt(value: Column, key: bytes | Column, aad: str) -> Column:
     """base64(nonce || AES-256-GCM ciphertext || tag) of the UTF-8 bytes of value; NULL stays NULL,
     '' is encrypted."""
     k = _check_key(key)
@@ -69,14 +72,14 @@ def encrypt_binary(value: Column, key: bytes, aad: str) -> Column:
     return F.when(value.isNotNull(), b64(ct))
 
 
-def try_decrypt_binary(ciphertext: Column, key: bytes, aad: str) -> Column:
+def try_decrypt_binary(ciphertext: Column, key: bytes | Column, aad: str) -> Column:
     """Plain bytes of a base64 ciphertext, or NULL when it is malformed or fails authentication."""
     k = _check_key(key)
     raw = F.try_to_binary(ciphertext, F.lit("base64"))
     return F.try_aes_decrypt(raw, k, F.lit("GCM"), F.lit("DEFAULT"), F.lit(aad))
 
 
-def try_decrypt(ciphertext: Column, key: bytes, aad: str) -> Column:
+def try_decrypt(ciphertext: Column, key: bytes | Column, aad: str) -> Column:
     """UTF-8 text of a ciphertext, or NULL when it fails authentication (wrong key, wrong associated data,
     tampering)."""
     return F.decode(try_decrypt_binary(ciphertext, key, aad), "UTF-8")

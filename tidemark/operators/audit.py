@@ -82,6 +82,37 @@ def verify_chains(log: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     )
 
 
+def chain_segments(log: DataFrame, span: int = 1 << 16) -> DataFrame:
+    """What a chain's check needs to know of each range of `span` entry ids, one row (a segment) per chain and range.
+
+    workspace_id, first_entry_id, last_entry_id, first_prev (what the first entry links to), last_hash, entries and
+    first_broken, the first entry that breaks the chain inside the segment. No task sorts more than a range of a chain.
+    """
+    checked = recompute_hashes(log.select("entry_id", "workspace_id", "action", "object_ref", "details", "prev_hash", "hash")).withColumn(
+        "range", F.floor(F.col("entry_id") / span))
+    before = F.lag("hash").over(Window.partitionBy("workspace_id", "range").orderBy("entry_id"))
+    first = F.row_number().over(Window.partitionBy("workspace_id", "range").orderBy("entry_id")) == 1
+    linked = first | F.coalesce(F.col("prev_hash") == before, F.lit(False))
+    return checked.withColumn("broken", ~(F.col("matches") & linked)).groupBy("workspace_id", "range").agg(
+        F.min("entry_id").alias("first_entry_id"), F.max("entry_id").alias("last_entry_id"), F.min_by("prev_hash", "entry_id").alias("first_prev"),
+        F.max_by("hash", "entry_id").alias("last_hash"), F.count(F.lit(1)).alias("entries"),
+        F.min(F.when(F.col("broken"), F.col("entry_id"))).alias("first_broken")).drop("range")
+
+
+def join_segments(segments: DataFrame) -> DataFrame:
+    """One segment per chain from segments that follow each other; a segment that does not link to the one before breaks the chain.
+
+    Joining is associative, so segments can be joined as they come: the result is a segment like any other.
+    """
+    before = F.lag("last_hash").over(Window.partitionBy("workspace_id").orderBy("first_entry_id"))
+    first = F.row_number().over(Window.partitionBy("workspace_id").orderBy("first_entry_id")) == 1
+    loose = ~(first | F.coalesce(F.col("first_prev") == before, F.lit(False)))
+    return segments.withColumn("broken", F.when(loose, F.col("first_entry_id")).otherwise(F.col("first_broken"))).groupBy("workspace_id").agg(
+        F.min("first_entry_id").alias("first_entry_id"), F.max("last_entry_id").alias("last_entry_id"),
+        F.min_by("first_prev", "first_entry_id").alias("first_prev"), F.max_by("last_hash", "first_entry_id").alias("last_hash"),
+        F.sum("entries").alias("entries"), F.min("broken").alias("first_broken"))
+
+
 def chain_heads(log: DataFrame) -> DataFrame:
     """Each chain's head: largest entry_id, its stored hash and created_at, and the chain's entry count."""
     return log.groupBy("workspace_id").agg(

@@ -103,6 +103,25 @@ def unwrap(wrapped: Column, master_key: bytes) -> Column:
     return crypto.try_decrypt_binary(wrapped, master_key, WRAP_AAD)
 
 
+def stored_key(wrapped: DataFrame, domain: str, master_key: bytes) -> Column:
+    """A column's own data key, unwrapped inside the plan from the stored table (domain, wrapped); NULL when it is missing
+    or does not unwrap. Several rows of one domain count as one key, the greatest that unwraps."""
+    return wrapped.where(F.col("domain") == domain).agg(F.max(unwrap(F.col("wrapped"), master_key)).alias("dek")).scalar()
+
+
+def encrypt_by_own_keys(df: DataFrame, data_keys: DataFrame, columns: list[str]) -> DataFrame:
+    """df with each of `columns` encrypted under its own key, the row of data_keys (domain, dek) with its name.
+
+    A column without a key is an error, since its values would be lost.
+    """
+    def key(column: str) -> Column:
+        found = F.max(F.when(F.col("domain") == column, F.col("dek")))
+        return data_keys.agg(F.coalesce(found, F.raise_error(F.lit(f"no data key for column {column}")).cast("binary")).alias("dek")).scalar()
+
+    return df.select(*(crypto.encrypt(text_of(F.col(f"`{f.name}`"), f.dataType), key(f.name), f.name).alias(f.name)
+                       if f.name in columns else F.col(f"`{f.name}`") for f in df.schema.fields))
+
+
 def rewrap_keys(wrapped: DataFrame, old_master: bytes, new_master: bytes, key_version: str) -> DataFrame:
     """Re-wrap every stored data key under a new master key in one projection; data files are not touched.
     A key that fails to unwrap under the old master key is an error."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import profile as P
 from tidemark.plans import mapping_jobs
+from tidemark.plans.protection_jobs import SUPPLIER_POLICY
 from tidemark.plans.quality_reports import load_rules, rule_results
 from tidemark.session import new_run_dir, workspace_dir
 from tidemark.sources import bronze as B
@@ -70,7 +71,7 @@ def readiness_report(spark: SparkSession, root: str) -> DataFrame:
     for d in DATASETS:
         c = read_table(spark, root, d).agg(F.count(F.lit(1)).alias("__n")).select(F.lit(d).alias("dataset"), "__n")
         counts = c if counts is None else counts.unionByName(c)
-    filled = report.join(F.broadcast(counts), "dataset", "left").select(
+    filled = report.join(counts, "dataset", "left").select(
         "dataset", "column_name",
         F.coalesce("rows", "__n").alias("rows"), F.coalesce("nulls", "__n").alias("nulls"),
         F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
@@ -81,22 +82,24 @@ def readiness_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sql_over_snapshots(spark: SparkSession, root: str, sql: str | None = None) -> DataFrame:
-    """Run user SQL over the invoice Bronze snapshot and the Gold invoice dataset, registered as the views
-    bronze_ap_invoices and gold_ap_invoices. The default SQL compares, per Gold currency, the invoices
-    snapshotted with the invoices mapped."""
-    inv = read_table(spark, root, "ap_invoices")
-    base = f"{workspace_dir(spark)}/bronze/ap_invoices"
-    v = B.write_bronze(spark, base, "ap_invoices", inv, key_version="none")
-    B.read_bronze(spark, base, v).createOrReplaceTempView("bronze_ap_invoices")
+    """Run user SQL over snapshots, registered as views: the Bronze ones bronze_ap_invoices and bronze_ap_suppliers, and the Gold
+    invoices gold_ap_invoices. Supplier columns that are protected elsewhere are left out. The default SQL compares, per
+    supplier country and Gold currency, the invoices snapshotted with the invoices mapped."""
+    for table, dropped in ("ap_invoices", []), ("ap_suppliers", list(SUPPLIER_POLICY)):
+        base = f"{workspace_dir(spark)}/bronze/{table}_open"
+        v = B.write_bronze(spark, base, table, read_table(spark, root, table).drop(*dropped), key_version="none")
+        B.read_bronze(spark, base, v).createOrReplaceTempView(f"bronze_{table}")
     mapping_jobs.invoice_gold_write(spark, root).createOrReplaceTempView("gold_ap_invoices")
     return spark.sql(sql or DEFAULT_SNAPSHOT_SQL)
 
 
 DEFAULT_SNAPSHOT_SQL = """
-SELECT g.InvoiceCurrency AS currency, count(*) AS gold_invoices, sum(g.InvoiceAmount) AS gold_amount,
+SELECT s.country, g.InvoiceCurrency AS currency, count(*) AS gold_invoices, sum(g.InvoiceAmount) AS gold_amount,
        max(b.extractions) AS most_extractions, sum(b.bronze_rows) AS bronze_rows
 FROM gold_ap_invoices g LEFT JOIN (
   SELECT invoice_id, count(DISTINCT extracted_at) AS extractions, count(*) AS bronze_rows
   FROM bronze_ap_invoices GROUP BY invoice_id) b ON b.invoice_id = g.InvoiceId
-GROUP BY g.InvoiceCurrency
+LEFT JOIN (
+  SELECT vendor_id, max(upper(trim(country))) AS country FROM bronze_ap_suppliers GROUP BY vendor_id) s ON s.vendor_id = g.SupplierId
+GROUP BY s.country, g.InvoiceCurrency
 """

@@ -97,16 +97,15 @@ def supplier_index_groups(spark: SparkSession, root: str, keys: P.KeyRing) -> Da
     return members.join(shared, ["column_name", "blind_index"]).select("column_name", "blind_index", "vendor_id", "supplier_count")
 
 
-def supplier_version_diff(spark: SparkSession, root: str, keys: P.KeyRing) -> DataFrame:
+def supplier_version_diff(spark: SparkSession, root: str, keys: P.KeyRing, snapshots: list[tuple[str, str]] | None = None) -> DataFrame:
     """Suppliers added, removed or changed between two extracts, each kept as an encrypted snapshot.
 
     Plaintexts are compared, since equal values have different ciphertexts; they are never written. The time of
     extraction is no content. changed_columns lists the columns whose sets of values differ, in table order.
+    `snapshots` names two written ones as (base, version); without it both extracts are written first.
     """
     sides = []
-    for number, table in enumerate(("ap_suppliers", "ap_suppliers_next")):
-        base = f"{workspace_dir(spark)}/bronze/{table}"
-        version = B.write_bronze(spark, base, table, P.encrypt_by_policy(read_table(spark, root, table), SUPPLIER_POLICY, keys), key_version=keys.key_version)
+    for number, (base, version) in enumerate(snapshots or supplier_snapshots(spark, root, keys)):
         plain = P.decrypt_by_policy(B.read_bronze(spark, base, version), SUPPLIER_POLICY, keys)
         sides.append(plain.drop("extracted_at", *(c for c in plain.columns if c.endswith("_bidx"))).withColumns(
             {"in_first": F.lit(number == 0), "in_second": F.lit(number == 1)}))
@@ -160,12 +159,16 @@ def rotate_keys(spark: SparkSession, wrapped: DataFrame, old: P.KeyRing, new: P.
     )
 
 
-def supplier_bronze(spark: SparkSession, root: str, keys: P.KeyRing, version_id: str | None = None) -> tuple[str, str]:
-    """Encrypt the supplier extract by :data:`SUPPLIER_POLICY` and snapshot it; returns (base, version)."""
-    sup = read_table(spark, root, "ap_suppliers")
-    protected = P.encrypt_by_policy(sup, SUPPLIER_POLICY, keys)
-    base = f"{workspace_dir(spark)}/bronze/ap_suppliers"
-    v = B.write_bronze(spark, base, "ap_suppliers", protected, key_version=keys.key_version, version_id=version_id)
+def supplier_snapshots(spark: SparkSession, root: str, keys: P.KeyRing) -> list[tuple[str, str]]:
+    """Encrypted snapshots of the first and the next supplier extract, as (base, version) each."""
+    return [supplier_bronze(spark, root, keys, table=table) for table in ("ap_suppliers", "ap_suppliers_next")]
+
+
+def supplier_bronze(spark: SparkSession, root: str, keys: P.KeyRing, version_id: str | None = None, table: str = "ap_suppliers") -> tuple[str, str]:
+    """Encrypt a supplier extract by :data:`SUPPLIER_POLICY` and snapshot it; returns (base, version)."""
+    protected = P.encrypt_by_policy(read_table(spark, root, table), SUPPLIER_POLICY, keys)
+    base = f"{workspace_dir(spark)}/bronze/{table}"
+    v = B.write_bronze(spark, base, table, protected, key_version=keys.key_version, version_id=version_id)
     return base, v
 
 
@@ -251,3 +254,25 @@ def union_ragged(pages: list[DataFrame]) -> DataFrame:
     for page in placed[1:]:
         out = out.unionByName(page, allowMissingColumns=True)
     return out.select(*(f"c{i}" for i in range(len(names)))).toDF(*names)
+
+
+def recovery_drill(spark: SparkSession, base: str, version: str, wrapped: DataFrame, keys: P.KeyRing, columns: list[str]) -> DataFrame:
+    """Which columns of a Bronze snapshot can be restored from stored wrapped keys and the master key alone.
+
+    Each column has its own data key, the row of `wrapped` (domain, wrapped) with the column's name. One row per column:
+    key_status ('ok', 'damaged' when it does not unwrap, 'missing'), stored_values and restored_values. Encryption is
+    authenticated, so a value that decrypts is exactly what was stored. The report is written for sign-off and read
+    back; restored values and unwrapped keys stay inside the plan.
+    """
+    snapshot = B.read_bronze(spark, base, version)
+    restored = {c: crypto.try_decrypt(F.col(c), P.stored_key(wrapped, c, keys.master_key), c) for c in columns}
+    counts = snapshot.agg(*(F.count(c).alias(f"stored_{c}") for c in columns), *(F.count(restored[c]).alias(f"restored_{c}") for c in columns))
+    rows = counts.select(F.inline(F.array(*(F.struct(
+        F.lit(c).alias("column_name"), F.col(f"stored_{c}").alias("stored_values"), F.col(f"restored_{c}").alias("restored_values")) for c in columns))))
+    status = wrapped.groupBy(F.col("domain").alias("column_name")).agg(
+        F.when(F.max(P.unwrap(F.col("wrapped"), keys.master_key)).isNotNull(), "ok").otherwise("damaged").alias("key_status"))
+    run_dir = new_run_dir(spark, "key-recovery")
+    rows.join(status, "column_name", "left").select(
+        "column_name", F.coalesce("key_status", F.lit("missing")).alias("key_status"), "stored_values", "restored_values").coalesce(1).write.mode(
+        "errorifexists").parquet(run_dir)
+    return spark.read.parquet(run_dir)

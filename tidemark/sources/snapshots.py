@@ -68,6 +68,12 @@ def published_with_prefix(spark: SparkSession, base: str, prefix: str) -> bool:
     return bool(_committed(spark, f"{base.rstrip('/')}/_published/{prefix}*"))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below a folder."""
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def latest_version(spark: SparkSession, base: str) -> str | None:
     v = published_versions(spark, base)
     return v[-1] if v else None
