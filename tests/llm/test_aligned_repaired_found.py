@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -25,9 +26,8 @@ TEXTS = ["The cat sat on the mat, didn't it?", "  two  spaces\n\n\tand a tab ",
 @given(st.lists(st.integers(1, 60), min_size=1), st.lists(st.integers(1, 60), min_size=1))
 def test_groups_are_cut_at_every_shared_end(a, b):
     a, b = sorted({*a, 61}), sorted({*b, 61})
-    groups = groups_between(a, b)
-    assert [a[high - 1] for _, high, _, _ in groups] == sorted({*a} & {*b})
-    assert [x for g in groups for x in a[g[0]:g[1]]] == a and [x for g in groups for x in b[g[2]:g[3]]] == b
+    low, high = groups_between(np.array(a), np.array(b), np.array([0]), np.array([len(a)]))
+    assert [a[end - 1] for end in high] == sorted({*a} & {*b}) and low.tolist() == [0, *high[:-1]]
 
 
 def _plain_alignment(text, first, second):
@@ -132,7 +132,7 @@ def test_passages_equal_a_plain_search(spark):
 
 
 def test_near_passages(spark):
-    docs = spark.createDataFrame([(0, "alpha beta gamma"), (1, "alpha x beta gamma"), (2, "alpha x x x x beta"), (3, "gamma beta"), (4, "alpha beta gamma alpha")], "doc_id long, text string")
+    docs = spark.createDataFrame([(0, "alpha beta gamma"), (1, "alpha x beta gamma"), (2, "alpha x x x x beta"), (3, "gamma beta"), (4, "alpha beta gamma alpha alpha")], "doc_id long, text string")
     items = spark.createDataFrame([(7, "alpha beta gamma")], "item_id long, text string")
     found = {r.doc_id: (r["items"], r.near_items) for r in find_passages(docs, items, slack=2).collect()}
     assert found == {0: (["7"], ["7"]), 1: ([], ["7"]), 2: ([], []), 3: ([], ["7"]), 4: (["7"], ["7"])}

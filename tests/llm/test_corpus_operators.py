@@ -17,7 +17,7 @@ from tidemark.llm.differencing import balanced_windows, packed_windows
 from tidemark.llm.encoders import vocabulary_path
 from tidemark.llm.line_dedup import LineIndex
 from tidemark.llm.minhash import near_duplicates
-from tidemark.llm.packing import pack
+from tidemark.llm.packing import BATCH_DOCS, BATCH_TOKENS, dealt_pieces, pack
 from tidemark.llm.pivots import near_vectors
 from tidemark.llm.risk_rules import apply_rules, binomial_tail, strictest_step
 from tidemark.llm.rule_ensemble import score_quality
@@ -89,8 +89,16 @@ def test_bpe_equals_the_library(docs, empty):
 def test_differencing_balances_and_respects_capacity():
     sizes = np.array([8, 7, 6, 5, 4])
     assert sorted(np.bincount(balanced_windows(sizes, 2), sizes)) == [14, 16]
-    windows, count = packed_windows(np.array([6, 6, 6]), 10, 0.0)
-    assert count == 3 and sorted(windows) == [0, 1, 2]
+    windows, count = packed_windows(np.array([6, 6, 6]), 10, 3)
+    assert count == 3 and sorted(windows) == [0, 1, 2] and packed_windows(np.array([6, 6, 6]), 10, 2) is None
+
+
+@pytest.mark.parametrize("length", [700, 1100, 1400, 1, 2047])
+def test_windows_have_little_padding(length):
+    lengths = [length] * min(BATCH_DOCS, BATCH_TOKENS // length)
+    pieces = list(dealt_pieces(lengths, 2048))
+    assert sum(p[2] for p in pieces) == sum(lengths)
+    assert (max(p[3] for p in pieces) + 1) * 2048 < 1.01 * sum(lengths) + 2048
 
 
 def test_packing_holds_every_token_once(docs, empty):

@@ -9,12 +9,8 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
-from struct import pack
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,27 +28,27 @@ BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>, chunk long"
 
 
-def _from_middle(low: int, high: int) -> Iterator[int]:
-    middle = (low + high) // 2
-    for away in range(high - middle):
-        yield middle + away
-        if middle - away > low:
-            yield middle - away - 1
+def groups_between(ends_a: np.ndarray, ends_b: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The groups inside intervals of two increasing lists of token ends, as (first, end) places in ends_a, in order.
 
-
-def groups_between(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
-    """The groups of two lists of token ends with the same last end, in order: (first of a, end in a, first of b, end in b)."""
-    todo, found = [(0, len(a), 0, len(b))], []
-    while todo:
-        low_a, high_a, low_b, high_b = todo.pop()
-        for i in _from_middle(low_a, high_a - 1):
-            j = bisect_left(b, a[i], low_b, high_b - 1)
-            if b[j] == a[i]:
-                todo += [(i + 1, high_a, j + 1, high_b), (low_a, i + 1, low_b, j + 1)]
-                break
-        else:
-            found.append((low_a, high_a, low_b, high_b))
-    return found
+    An interval holds the places low to high - 1, and the last of these is an end of both lists. All intervals are split at the
+    same time: each looks for a common end from its middle outwards, one place a round, and is followed by its two halves.
+    """
+    away, found = np.zeros(len(low), np.int64), []
+    while len(low):
+        place = (low + high - 1) // 2 + np.where(away % 2, -1, 1) * ((away + 1) // 2)
+        inside = (low <= place) & (place < high - 1)
+        place = np.where(inside, place, low)
+        cut = inside & (ends_b[np.searchsorted(ends_b, ends_a[place])] == ends_a[place])
+        # Behind the last place on either side there is nothing left to look at.
+        whole = ~cut & (away >= high - low)
+        found.append((low[whole], high[whole]))
+        open_ = ~cut & ~whole
+        low, high, away = (np.concatenate(x) for x in (
+            (low[open_], low[cut], place[cut] + 1), (high[open_], place[cut] + 1, high[cut]), (away[open_] + 1, np.zeros(2 * cut.sum(), np.int64))))
+    low, high = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(low)
+    return low[order], high[order]
 
 
 class Aligner(dict):
@@ -62,7 +58,7 @@ class Aligner(dict):
     A word whose tokens do not spell it is None.
     """
 
-    LIMIT, LONGEST = 300_000, 64
+    LIMIT, LONGEST = 250_000, 64
 
     def __init__(self, byte_level: bytes, pieces: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -74,47 +70,87 @@ class Aligner(dict):
         byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
         ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self.first = Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.first_sizes = {i: len(token) for token, i in ranks.items()}
         self.second = SentencePieceProcessor(model_proto=pieces)
         self.second_bytes = [bytes([int(piece[1:-1], 16)]) if self.second.is_byte(i) else piece.replace("\u2581", " ").encode()
                              for i, piece in enumerate(map(self.second.id_to_piece, range(self.second.vocab_size())))]
+        self.sizes = [np.zeros(max(ranks.values()) + 1, np.int64), np.array([*map(len, self.second_bytes)])]
+        for token, i in ranks.items():
+            self.sizes[0][i] = len(token)
+        # The decimal digits of every id, filled up with zero bytes, and one byte of room behind them.
+        names = np.arange(max(map(len, self.sizes))).astype("S8")
+        self.digits = names.view(np.uint8).reshape(-1, 8)
 
     def learn(self, words: set[str]) -> None:
         if len(self) > self.LIMIT:
             self.clear()
         new = [word for word in words if word not in self]
-        for word, b in zip(new, self.second.encode(new, num_threads=1)):
-            self[word] = self._aligned(word, b)
+        tokens_b = self.second.encode(new, num_threads=1)
+        good, a, b = [], [], []
+        for word, own_b in zip(new, tokens_b):
+            spelled = " " + word
+            if b"".join(map(self.second_bytes.__getitem__, own_b)) != spelled.encode():
+                self[word] = None
+                continue
+            good.append(word)
+            a.append(self.first.encode_ordinary(spelled))
+            b.append(own_b)
+        if good:
+            self._align(good, a, b)
+
+    def _align(self, words: list[str], a: list[list[int]], b: list[list[int]]) -> None:
+        """Align the tokens of many words, one behind the other, and note what belongs to each word."""
+        last_a, last_b = np.cumsum([*map(len, a)]), np.cumsum([*map(len, b)])
+        ids_a, ids_b = (np.fromiter(chain.from_iterable(x), np.int64, n[-1]) for x, n in ((a, last_a), (b, last_b)))
+        ends_a, ends_b = np.cumsum(self.sizes[0][ids_a]), np.cumsum(self.sizes[1][ids_b])
+        low_a, high_a = groups_between(ends_a, ends_b, np.concatenate([[0], last_a[:-1]]), last_a)
+        high_b = np.searchsorted(ends_b, ends_a[high_a - 1]) + 1
+        low_b = np.concatenate([[0], high_b[:-1]])
+
+        # Text: a group's tokens of a, then those of b, each id with the sign behind it. Zero bytes fill the ids up and are taken out.
+        group_a, group_b = (np.repeat(np.arange(len(low)), high - low) for low, high in ((low_a, high_a), (low_b, high_b)))
+        place_a, place_b = np.arange(len(ids_a)) + low_b[group_a], np.arange(len(ids_b)) + high_a[group_b]
+        written = np.empty((len(ids_a) + len(ids_b), 8), np.uint8)
+        written[place_a], written[place_b] = self.digits[ids_a], self.digits[ids_b]
+        written[:, 7] = ord(",")
+        written[place_a[high_a - 1], 7], written[place_b[high_b - 1], 7] = ord("|"), ord(";")
+        ends = np.cumsum((written != 0).sum(1))[last_a + last_b - 1].tolist()
+        text = written.tobytes().translate(None, b"\0").decode()
+
+        last_group = np.searchsorted(high_a, last_a) + 1
+        counts = np.diff(np.stack([last_a, last_b, last_group]), prepend=0).T.astype(np.int64).tobytes()
+        links, sizes = self._links(ids_a, ids_b, low_a, high_a, low_b, high_b)
+        link_ends = np.cumsum(sizes)[last_group - 1].tolist()
+        start = at = 0
+        for i, (word, end, link_end) in enumerate(zip(words, ends, link_ends)):
+            self[word] = text[start:end - 1], counts[24 * i:24 * i + 24], links[16 * at:16 * link_end]
+            start, at = end, link_end
+
+    @staticmethod
+    def _links(ids_a: np.ndarray, ids_b: np.ndarray, low_a: np.ndarray, high_a: np.ndarray, low_b: np.ndarray, high_b: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """All groups' links as rows (pair, times), and how many rows each group has."""
+        wide, size = high_b - low_b, (high_a - low_a) * (high_b - low_b)
+        # Tokens repeat in a long group, so each of its pairs is written once with the product of their counts.
+        long = {}
+        for g in np.flatnonzero(size > 4096):
+            a, times_a = np.unique(ids_a[low_a[g]:high_a[g]], return_counts=True)
+            b, times_b = np.unique(ids_b[low_b[g]:high_b[g]], return_counts=True)
+            long[g] = np.stack([(a[:, None] << 32 | b).ravel(), np.outer(times_a, times_b).ravel()], 1)
+            size[g] = len(long[g])
+        group = np.repeat(np.arange(len(size)), size)
+        first = np.cumsum(size) - size
+        nth = np.arange(len(group)) - first[group]
+        if long:
+            nth[np.isin(group, [*long])] = 0
+        rows = np.stack([ids_a[low_a[group] + nth // wide[group]] << 32 | ids_b[low_b[group] + nth % wide[group]], np.ones(len(group), np.int64)], 1)
+        for g, own in long.items():
+            rows[first[g]:first[g] + size[g]] = own
+        return rows.tobytes(), size
 
     def forget_long(self, words: set[str]) -> None:
         for word in words:
             if len(word) > self.LONGEST:
                 del self[word]
 
-    def _aligned(self, word: str, b: list[int]) -> tuple[str, bytes, bytes] | None:
-        spelled = [self.second_bytes[i] for i in b]
-        if b"".join(spelled) != b" " + word.encode():
-            return None
-        a = self.first.encode_ordinary(" " + word)
-        groups, links = [], []
-        for low_a, high_a, low_b, high_b in groups_between([*accumulate(map(self.first_sizes.__getitem__, a))], [*accumulate(map(len, spelled))]):
-            if high_a - low_a == high_b - low_b == 1:
-                i, j = a[low_a], b[low_b]
-                groups.append(f"{i}|{j}")
-                links += (i << 32 | j, 1)
-                continue
-            own_a, own_b = a[low_a:high_a], b[low_b:high_b]
-            groups.append(",".join(map(str, own_a)) + "|" + ",".join(map(str, own_b)))
-            if len(own_a) * len(own_b) <= 64:
-                for i in own_a:
-                    for j in own_b:
-                        links += (i << 32 | j, 1)
-            else:
-                # Tokens repeat in a long group, so each pair is written once with its product of counts.
-                times_b = Counter(own_b).items()
-                links += (x for i, times in Counter(own_a).items() for j, more in times_b for x in (i << 32 | j, times * more))
-        return ";".join(groups), pack("3q", len(a), len(b), len(groups)), array("q", links).tobytes()
-
 
 def align_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:
     """Each document's tokens under a byte-level vocabulary (a) and a SentencePiece model (b), in groups over the same bytes.
@@ -129,7 +165,7 @@ def align_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str | N
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = made_once(second, lambda file: Aligner(first.value["file"], file))
-        for number, batch in enumerate(slices(batches, "text", 4_000_000)):
+        for number, batch in enumerate(slices(batches, "text", 3_000_000)):
             texts = [BETWEEN_WORDS.split(text) if text else [] for text in batch.column("text").to_pylist()]
             words = {word for text in texts for word in text}
             aligner.learn(words)

@@ -14,16 +14,16 @@ from tidemark.llm.differencing import packed_windows
 from tidemark.llm.encoders import ByteLevelEncoder, made_once, shared_file, vocabulary_path
 from tidemark.llm.tables import slices
 
-#: Tokens dealt into windows at once; a task holds no more than these and the document that crosses the line.
-BATCH_TOKENS = 1_000_000
-#: Share of the tokens that may be cut off overfull windows and moved before another window is opened.
-CUT_SHARE = 0.02
+#: Tokens and documents dealt into windows at once; a task holds no more than these and the document that crosses the line.
+BATCH_TOKENS, BATCH_DOCS = 500_000, 20_000
+#: For so many windows one may be opened besides the fewest possible, and one at least, before documents are cut finer.
+SPARE_WINDOW = 100
 
 _FIELDS = [("doc", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
            ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
 
 
-def _dealt(lengths: list[int], capacity: int) -> Iterator[tuple[int, int, int, int, int]]:
+def dealt_pieces(lengths: list[int], capacity: int) -> Iterator[tuple[int, int, int, int, int]]:
     """(document, start, length, window, offset) of every piece of documents with these token counts."""
     lengths = np.array(lengths)
     whole, rest = np.divmod(lengths, capacity)
@@ -32,28 +32,21 @@ def _dealt(lengths: list[int], capacity: int) -> Iterator[tuple[int, int, int, i
         for i in range(whole[doc]):
             yield int(doc), i * capacity, capacity, window, 0
             window += 1
-    docs = np.flatnonzero(rest)
-    if not len(docs):
+    fewest, limit, packed = -(-int(rest.sum()) // capacity), capacity // 2, None
+    if not fewest:
         return
-    windows, count = packed_windows(rest[docs], capacity, CUT_SHARE)
-    filled, moved = [0] * count, []
-    for doc, at in zip(docs.tolist(), windows.tolist()):
-        start, length = int(whole[doc]) * capacity, int(rest[doc])
-        fits = min(length, capacity - filled[at])
-        if fits:
-            yield doc, start, fits, window + at, filled[at]
-            filled[at] += fits
-        if length > fits:
-            moved.append((doc, start + fits, length - fits))
-    room = iter(sorted((at for at in range(count) if filled[at] < capacity), key=filled.__getitem__))
-    at = next(room, None)
-    for doc, start, length in moved:
-        while length:
-            fits = min(length, capacity - filled[at])
-            yield doc, start, fits, window + at, filled[at]
-            filled[at], start, length = filled[at] + fits, start + fits, length - fits
-            if filled[at] == capacity:
-                at = next(room, None)
+    while packed is None:
+        # Pieces that are long against a window leave gaps that nothing fits, so they are halved until the windows are full.
+        limit = max(1, limit // 2)
+        pieces = -(-rest // limit)
+        docs = np.repeat(np.arange(len(rest)), pieces)
+        starts = (np.arange(len(docs)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * limit
+        sizes = np.minimum(limit, rest[docs] - starts)
+        packed = packed_windows(sizes, capacity, fewest + max(1, fewest // SPARE_WINDOW))
+    filled = [0] * packed[1]
+    for doc, start, length, at in zip(docs.tolist(), (starts + whole[docs] * capacity).tolist(), sizes.tolist(), packed[0].tolist()):
+        yield doc, start, length, window + at, filled[at]
+        filled[at] += length
 
 
 def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer: str | None = None,
@@ -61,7 +54,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokeni
     """One row per piece of a document: id, start, length, ids, doc_tokens, sequence_id and offset.
 
     A document is its token ids and end_id. It is cut where it is longer than a sequence, and what remains is dealt
-    into nearly equal windows by multiway differencing; tokens over a window's capacity fill gaps elsewhere. `ids` are
+    into nearly equal windows by multiway differencing, in pieces of a quarter of a sequence, or finer where that leaves gaps. `ids` are
     little-endian unsigned 32-bit integers. sequence_id is unique but not gapless. Each task packs the rows it reads,
     so no text or token is shuffled. A null or empty text is end_id alone; rows with null or repeated ids are packed
     like others; an empty table gives no rows. Other columns of docs are ignored.
@@ -78,7 +71,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokeni
             nonlocal sequence
             columns = [[] for _ in _FIELDS]
             last = -1
-            for doc, start, length, window, offset in _dealt([len(ids) // 4 for _, ids in held], capacity):
+            for doc, start, length, window, offset in dealt_pieces([len(ids) // 4 for _, ids in held], capacity):
                 name, ids = held[doc]
                 last = max(last, window)
                 for column, value in zip(columns, (name, start, length, ids[4 * start:4 * (start + length)],
@@ -95,7 +88,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokeni
                 ids = encoder.encode(text or "") + end
                 held.append((doc, ids))
                 tokens += len(ids) // 4
-                if tokens >= BATCH_TOKENS:
+                if tokens >= BATCH_TOKENS or len(held) >= BATCH_DOCS:
                     yield flush()
                     tokens = 0
         if held:

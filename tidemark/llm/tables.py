@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Iterator
 
@@ -33,3 +34,12 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 8_000_
             held += size
         if batch.num_rows > start:
             yield batch.slice(start)
+    give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system. A Python worker outlives its task and would keep it through all later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
