@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import profile as P
+from tidemark.operators.profile_history import ProfileHistory
 from tidemark.plans import mapping_jobs
 from tidemark.plans.protection_jobs import SUPPLIER_POLICY
 from tidemark.plans.quality_reports import load_rules, rule_results
@@ -103,3 +106,19 @@ LEFT JOIN (
   SELECT vendor_id, max(upper(trim(country))) AS country FROM bronze_ap_suppliers GROUP BY vendor_id) s ON s.vendor_id = g.SupplierId
 GROUP BY s.country, g.InvoiceCurrency
 """
+
+
+def invoice_profile_growth(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """The profile of all invoice rows so far after each day's extract, from one stored summary per day.
+
+    Days that the history in the folder `base` holds are not read again; by default a new history is begun.
+    """
+    history = ProfileHistory(spark, base or new_run_dir(spark, "invoice-profile"))
+    invoices, last = read_table(spark, root, "ap_invoices"), history.last()
+    if last is not None:
+        # A plain bound on the stored column, so that files and row groups of earlier days are skipped.
+        ended = dt.datetime.combine(last, dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
+        invoices = invoices.where(F.col("extracted_at") >= F.lit(ended))
+    day = F.to_date(F.to_utc_timestamp("extracted_at", F.current_timezone()))
+    history.add(invoices.withColumn("extract_date", day), "extract_date")
+    return history.profile().withColumnRenamed("version", "extract_date")
