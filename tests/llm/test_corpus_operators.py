@@ -18,7 +18,7 @@ from tidemark.llm.encoders import vocabulary_path
 from tidemark.llm.line_dedup import LineIndex
 from tidemark.llm.minhash import near_duplicates
 from tidemark.llm.packing import BATCH_DOCS, BATCH_TOKENS, dealt_pieces, pack
-from tidemark.llm.pivots import near_vectors
+from tidemark.llm.pivots import ReferencePoints, near_vectors
 from tidemark.llm.risk_rules import apply_rules, binomial_tail, strictest_step
 from tidemark.llm.rule_ensemble import score_quality
 from tidemark.llm.sharding import balanced_shards
@@ -223,6 +223,50 @@ def test_near_vectors_against_brute_force(spark):
     assert all(got[i[0]].n_links == 0 and got[i[0]].component_id == i[0] for i in odd)
 
 
+def _common_direction(count: int, dimensions: int, draw: np.random.Generator) -> np.ndarray:
+    """Made-up unit vectors whose mean cosine is about 0.69, as embeddings of one model often have."""
+    around = draw.normal(size=(count, dimensions)) / dimensions ** 0.5
+    around += np.eye(1, dimensions) * 1.5
+    return around / np.linalg.norm(around, axis=1, keepdims=True)
+
+
+def test_near_vectors_with_a_common_direction(spark):
+    draw = np.random.default_rng(8)
+    base = _common_direction(2500, 64, draw)
+    # Copies of single vectors, and one vector with hundreds of near copies.
+    near = np.concatenate([base[:400], np.repeat(base[:1], 600, axis=0)])
+    near = near + draw.normal(size=near.shape) * 0.02
+    unit = np.concatenate([base, near])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist(), 7, "x") for i, v in enumerate(unit)], "vec_id long, embedding array<double>, label int, node string")
+    got = {r.vec_id: r for r in near_vectors(table).collect()}
+    links = unit @ unit.T >= 0.93
+    np.fill_diagonal(links, False)
+    smallest = np.arange(len(unit))
+    for _ in range(20):
+        smallest = np.minimum(smallest, np.where(links, smallest, len(unit)).min(axis=1))
+    assert links.sum() > 300_000
+    assert sum(r.n_links for r in got.values()) >= 0.99 * links.sum()
+    assert all(got[i].n_links <= links[i].sum() for i in range(len(unit)))
+    assert [got[i].component_id for i in range(len(unit))] == smallest.tolist()
+
+
+def test_inverted_lists_hold_few_of_all_pairs():
+    unit = _common_direction(20_000, 64, np.random.default_rng(3))
+    near = unit[:2000] + np.random.default_rng(4).normal(size=(2000, 64)) * 0.03
+    near /= np.linalg.norm(near, axis=1, keepdims=True)
+    known = ReferencePoints(unit[-4096:], ["a"] * 4096, 0.93)
+    points, others = (known.nearest(x, ["a"] * len(x)) for x in (unit, near))
+    assert (np.bincount(points.ravel()).astype(float) ** 2).sum() < 0.1 * len(unit) ** 2
+    linked = (unit[:2000] * near).sum(axis=1) >= 0.93
+    shared = (points[:2000, :, None] == others[:, None, :]).any(axis=(1, 2))
+    assert linked.sum() > 1000 and shared[linked].mean() >= 0.99
+
+
+def test_near_vectors_of_an_empty_table(spark):
+    assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
+
+
 def test_archive_audit_finds_damage(spark, empty):
     pages = spark.createDataFrame([(i, f"http://example.com/{i}", f"<p>{i}\r\n\r\nWARC/1.1 é</p>" * (i % 5)) for i in range(300)] + [(300, None, None)],
                                   "page_id long, url string, html string").repartition(3, "page_id")
