@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.llm import line_dedup
 from tidemark.llm.bpe import encode_and_decode
 from tidemark.llm.components import components
 from tidemark.llm.cuckoo import BUCKETS, SLOTS, CuckooStack
@@ -131,7 +132,7 @@ def test_cuckoo_filters_overflow_and_forget():
 
 
 def test_line_dedup_is_reversible(spark, docs, empty):
-    index = LineIndex(spark, new_run_dir(spark, "lines"), shards=3)
+    index = LineIndex(spark, new_run_dir(spark, "lines"))
     before = {r.doc_id: r.text for r in index.cleaned(docs).collect()}
     assert before[20] == ROWS[9][1] and before[13] == ""
     index.add(docs)
@@ -144,6 +145,21 @@ def test_line_dedup_is_reversible(spark, docs, empty):
     assert index.cleaned(empty).count() == 0
 
 
+def test_line_index_gets_new_shards_when_it_outgrows_them(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 20)
+    monkeypatch.setattr(line_dedup, "FEWEST_SHARDS", 1)
+    index = LineIndex(spark, new_run_dir(spark, "growing-lines"))
+    texts = spark.range(120).selectExpr("id doc_id", "concat('a line of its own: ', id, '\\nshared line number ', id div 2) text")
+    seen = []
+    for ids in "doc_id < 10", "doc_id >= 10", "doc_id < 4":
+        index.add(texts.where(ids))
+        seen.append(index.shards())
+    assert seen[0] == 1 and seen[1] >= 12 and seen[2] == seen[1]
+    assert {r.doc_id: r.n_dropped for r in index.cleaned(texts).collect()} == {i: i % 2 for i in range(120)}
+    index.take_out(texts.where("doc_id = 6"))
+    assert {r.doc_id: r.n_dropped for r in index.cleaned(texts).collect()} == {i: int(i % 2 and i != 7) for i in range(120)}
+
+
 def _labelled(spark, n=1200):
     """Prose and junk made up for the test, with labels: junk is full of symbols."""
     rows = [(i, " ".join(f"word{(i * 7 + j * j) % 997}" + ("#*|" if i % 4 == 0 else "") for j in range(30 + i % 9)), "en") for i in range(n)]
@@ -202,8 +218,11 @@ def test_token_counts_come_from_the_cache(spark, docs, empty):
     assert sorted((r.n_bytes, r.n_tokens) for r in count_tokens(docs, cache).collect()) == want
     stored = read_cache(spark, cache).count()
     assert sorted((r.n_bytes, r.n_tokens) for r in count_tokens(docs, cache).collect()) == want
-    # Only texts without an id can't be told apart from new ones; nothing else is encoded again.
-    assert read_cache(spark, cache).count() <= stored + 1
+    assert read_cache(spark, cache).count() == stored
+    # A known text costs nothing more beside a new one.
+    more = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(77, "a new text"), (None, "without an id")], "doc_id long, text string"))
+    assert count_tokens(more, cache).count() == len(ROWS) + 2
+    assert read_cache(spark, cache).count() == stored + 2
     assert count_tokens(empty, cache).count() == 0
 
 

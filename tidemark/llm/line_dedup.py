@@ -22,7 +22,9 @@ from tidemark.llm.tables import slices, stored
 from tidemark.sources.snapshots import latest_version, published_versions, version_path, write_version
 
 REFERENCES = "key binary, doc long, change int"
-FILTERS = "shard int, filter binary"
+FILTERS = "shards int, shard int, filter binary"
+#: Lines for which a shard of the filters is made, and the fewest shards. An index that outgrows twice its shards gets new ones.
+SHARD_LINES, FEWEST_SHARDS = 250_000, 16
 
 
 def line_key(line: str, min_chars: int) -> bytes | None:
@@ -37,21 +39,24 @@ class LineIndex:
     """An index of the lines in a set of documents, below the folder `path`.
 
     Lines of fewer than `min_chars` characters are left alone. A line held by `min_documents` documents or more stays
-    in the one with the smallest id only. `shards` is the number of parts of the filters; each is updated by one task, so
-    there should be one for every million lines or so. All arguments must stay the same for an index.
+    in the one with the smallest id only. Both arguments must stay the same for an index. The filters are kept in shards, as
+    many as the lines need; their number is stored with them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, min_chars: int = 10, min_documents: int = 2, shards: int = 64):
-        self.spark, self.path, self.min_chars, self.min_documents, self.shards = spark, path, min_chars, min_documents, shards
+    def __init__(self, spark: SparkSession, path: str, min_chars: int = 10, min_documents: int = 2):
+        self.spark, self.path, self.min_chars, self.min_documents = spark, path, min_chars, min_documents
 
-    def _references(self) -> DataFrame:
-        """Live references: (key, doc) pairs of documents that were added and not taken out."""
+    def _log(self) -> DataFrame | None:
         base = f"{self.path}/references"
         paths = [version_path(base, v) for v in published_versions(self.spark, base)]
-        if not paths:
+        return self.spark.read.schema(REFERENCES).parquet(*paths) if paths else None
+
+    def _references(self) -> DataFrame:
+        """Live references: (key, doc) pairs of documents that were added and not taken out."""
+        log = self._log()
+        if log is None:
             return self.spark.createDataFrame([], "key binary, doc long")
-        log = self.spark.read.schema(REFERENCES).parquet(*paths)
-        return log if len(paths) == 1 else log.groupBy("key", "doc").agg(F.sum("change").alias("n")).where("n > 0").select("key", "doc")
+        return log.groupBy("key", "doc").agg(F.sum("change").alias("n")).where("n > 0").select("key", "doc")
 
     def _filters(self) -> DataFrame:
         base = f"{self.path}/filters"
@@ -60,8 +65,13 @@ class LineIndex:
             return self.spark.createDataFrame([], FILTERS)
         return self.spark.read.schema(FILTERS).parquet(version_path(base, version))
 
-    def _shard(self) -> Column:
-        return F.pmod(F.xxhash64("key"), F.lit(self.shards)).cast("int")
+    def shards(self) -> int:
+        """The number of shards that the filters are kept in; 0 as long as no line is shared."""
+        return self._filters().agg(F.max("shards")).first()[0] or 0
+
+    @staticmethod
+    def _shard(shards: int) -> Column:
+        return F.pmod(F.xxhash64("key"), F.lit(max(1, shards))).cast("int")
 
     def _shared(self, references: DataFrame) -> DataFrame:
         return references.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("first")).where(F.col("n") >= self.min_documents)
@@ -87,18 +97,26 @@ class LineIndex:
         was = self._shared(before.join(touched.select("key").distinct(), "key", "left_semi")).select("key")
         was = stored(was, "was")
         write_version(self.spark, f"{self.path}/references", touched.withColumn("change", F.lit(change)))
-        now = stored(self._shared(self._references().join(touched.select("key").distinct(), "key", "left_semi")).select("key"), "now")
-        moved = (now if change > 0 else was).join(was if change > 0 else now, "key", "left_anti").withColumn("shard", self._shard())
+        shards, filters, add = self.shards(), self._filters(), change > 0
+        needed = max(FEWEST_SHARDS, -(-self._log().count() // SHARD_LINES))
+        if needed > 2 * shards:
+            shards, filters, add = needed, filters.limit(0), True
+            moved = self._shared(self._references()).select("key")
+        else:
+            now = stored(self._shared(self._references().join(touched.select("key").distinct(), "key", "left_semi")).select("key"), "now")
+            moved = (now if add else was).join(was if add else now, "key", "left_anti")
 
         def run(keys: pa.Table, filters: pa.Table) -> pa.Table:
             stack = CuckooStack(filters.column("filter").to_pylist())
             for key in keys.column("key").to_pylist():
-                stack.add(key) if change > 0 else stack.remove(key)
+                stack.add(key) if add else stack.remove(key)
             rows = stack.stored()
             shard = (keys if keys.num_rows else filters).column("shard")[0].as_py()
-            return pa.table({"shard": pa.array([shard] * len(rows), pa.int32()), "filter": pa.array(rows, pa.binary())})
+            return pa.table({"shards": pa.array([shards] * len(rows), pa.int32()), "shard": pa.array([shard] * len(rows), pa.int32()),
+                             "filter": pa.array(rows, pa.binary())})
 
-        write_version(self.spark, f"{self.path}/filters", moved.groupBy("shard").cogroup(self._filters().groupBy("shard")).applyInArrow(run, FILTERS))
+        write_version(self.spark, f"{self.path}/filters", moved.withColumn("shard", self._shard(shards)).groupBy("shard").cogroup(
+            filters.groupBy("shard")).applyInArrow(run, FILTERS))
 
     def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> None:
         """Count the lines of documents. A document that the index holds already is not counted again."""
@@ -111,20 +129,24 @@ class LineIndex:
     def cleaned(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", counts: bool = True) -> DataFrame:
         """docs with the text left after dropping shared lines, and with `counts` the columns n_lines and n_dropped.
 
-        Lines end at line feeds only. A null or empty text is one empty line and comes back empty. Rows without an id
+        Lines end at line feeds only; an empty table stays empty. A null or empty text is one empty line and comes back empty. Rows without an id
         lose nothing; rows with the same id are one document. All other columns are kept, but for any that are named like
         the new ones.
         """
         added = [StructField("n_lines", LongType()), StructField("n_dropped", LongType())] if counts else []
         docs = docs.drop(*(f.name for f in added))
         lines = stored(self._lines(docs, id_col, text_col), "lines")
-        asked = lines.select("key").distinct().withColumn("shard", self._shard())
+        shards = self.shards()
+        # Where more lines are asked about than the index was made for, a shard's filters serve several groups of them.
+        groups = F.lit(max(1, -(-lines.count() // (max(1, shards) * SHARD_LINES * 2))))
+        asked = lines.select("key").distinct().withColumns({"shard": self._shard(shards), "part": F.pmod(F.xxhash64("key", F.lit(1)), groups)})
+        filters = self._filters().withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), groups.cast("long") - 1)))
 
         def probe(keys: pa.Table, filters: pa.Table) -> pa.Table:
             stack = CuckooStack(filters.column("filter").to_pylist())
             return pa.table({"key": pa.array([k for k in keys.column("key").to_pylist() if k in stack], pa.binary())})
 
-        passed = stored(asked.groupBy("shard").cogroup(self._filters().groupBy("shard")).applyInArrow(probe, "key binary"), "passed")
+        passed = stored(asked.groupBy("shard", "part").cogroup(filters.groupBy("shard", "part")).applyInArrow(probe, "key binary"), "passed")
         shared = self._shared(self._references().join(passed, "key", "left_semi"))
         dropped = stored(lines.join(shared, "key").where("doc <> first").groupBy("doc").agg(F.collect_set("key").alias("__dropped")), "dropped")
         min_chars, names = self.min_chars, docs.columns
