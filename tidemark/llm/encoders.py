@@ -7,7 +7,6 @@ import os
 from collections.abc import Callable
 from typing import Any
 
-import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -45,20 +44,15 @@ def byte_letters() -> list[str]:
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-class ByteLevelEncoder(dict):
+class ByteLevelEncoder:
     """Ids of texts under a byte-level BPE file of the tokenizers library, as little-endian unsigned 32-bit integers.
 
-    Ids must follow the order of merges, as they do in such files. Special tokens found in a text are one id each. An
-    encoding never joins a word with the single space behind it, so the words of a text between single spaces are
-    encoded apart and remembered. A text with any other white space around a space is encoded as a whole.
+    Ids must follow the order of merges, as they do in such files. Special tokens found in a text are one id each.
     """
 
-    LIMIT = 300_000
-
     def __init__(self, file: bytes):
         from tiktoken import Encoding
 
-        super().__init__()
         spec = json.loads(file)
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
@@ -66,22 +60,5 @@ class ByteLevelEncoder(dict):
                  if token not in special}
         self.encoding = Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise KeyError(word)
-        if len(self) >= self.LIMIT:
-            self.clear()
-        ids = self[word] = self._ids(" " + word)
-        return ids
-
     def encode(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        if not rest or not first or first[-1].isspace():
-            return self._ids(text)
-        try:
-            return self._ids(first) + b"".join(map(self.__getitem__, rest))
-        except KeyError:
-            return self._ids(text)
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
