@@ -166,9 +166,9 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     usable = given.where(F.col("id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     nodes = stored(usable.groupBy("label", "vector").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies")), "vectors")
     shared = vectors.sparkSession.sparkContext.broadcast(choose_points(nodes, cosine))
-    described = nodes.withColumn("size", F.size("vector")).mapInArrow(
-        _describe(shared), "label string, vector array<double>, node long, copies long, size int, points array<int>")
-    entries = stored(described.withColumn("point", F.explode("points")), "inverted")
+    described = stored(nodes.withColumn("size", F.size("vector")).mapInArrow(
+        _describe(shared), "label string, vector array<double>, node long, copies long, size int, points array<int>"), "described")
+    entries = described.withColumn("point", F.explode("points"))
     lengths = stored(entries.groupBy("label", "size", "point").agg(F.count(F.lit(1)).alias("entries")), "lengths")
     # Short lists of a label are compared by one call, as many as make up a part together.
     calls = lengths.groupBy("label", "size").agg(F.ceil(F.sum("entries") / PART).alias("calls"))
