@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import mapping as M
 from tidemark.operators import versions as V
 from tidemark.plans.quality_reports import WS_SQL
-from tidemark.session import workspace_dir
+from tidemark.session import case_sensitive_session, workspace_dir
 from tidemark.sources.estate import read_table
 from tidemark.sources.snapshots import replace_dataset
 
@@ -24,12 +24,15 @@ def map_string_ops(spark: SparkSession, root: str) -> DataFrame:
 
 
 def map_xref(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct supplier country and its target code through the 'country' cross-reference."""
+    """Every distinct supplier country and its target code through the 'country' cross-reference.
+
+    Source and target names differ only in case, so the result comes from a case-sensitive session. A session that reads a
+    stored result needs ``spark.sql.caseSensitive`` too.
+    """
+    spark = case_sensitive_session(spark)
     countries = read_table(spark, root, "ap_suppliers").select("country").distinct()
     xref = read_table(spark, root, "xref_values")
-    out = M.translate(countries, "country", xref, "country", "??", "__translated")
-    # Source and target names differ only in case; rename by position.
-    return out.select("country", "__translated").toDF("country", "Country")
+    return M.translate(countries, "country", xref, "country", "??", "Country").select("country", "Country")
 
 
 MAP_XREF_SQL = """
