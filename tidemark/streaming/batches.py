@@ -54,7 +54,7 @@ def _placed(lines: DataFrame) -> DataFrame:
 
 
 def stream_batch_completion(spark: SparkSession, root: str, base: str | None = None, checkpoint: str | None = None,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Load each supplier batch when all announced lines are there, and report how far every batch has come.
 
     Of batches announced under one idempotency key the first complete one is loaded. Lines beyond the announced count go to the
