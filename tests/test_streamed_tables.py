@@ -37,3 +37,11 @@ def test_latest_versions_keep_no_state_between_micro_batches(spark, invoices):
     assert {(r["invoice_id"], r["invoice_amount"]) for r in latest.collect()} == {(1, 30), (2, 5)}
     assert _micro_batches(f"{invoices}/job/changes") == 4
     assert not os.path.exists(f"{invoices}/job/progress/state")
+
+
+def test_duplicate_counts_keep_no_state_between_micro_batches(spark, invoices):
+    spark.createDataFrame([(7, "ap_invoices", "duplicate", '{"column": "invoice_id"}')], "rule_id long, dataset string, rule_type string, params string").write.parquet(
+        f"{invoices}/dq_rules.parquet")
+    counts = S.stream_invoice_dq_counts(spark, invoices, base=f"{invoices}/job", files_per_batch=1)
+    assert [tuple(r) for r in counts.collect()] == [(7, 1, 3)]
+    assert not [folder for folder, _, _ in os.walk(f"{invoices}/job/progress") if folder.endswith("/state")]
