@@ -45,3 +45,9 @@ def test_duplicate_counts_keep_no_state_between_micro_batches(spark, invoices):
     counts = S.stream_invoice_dq_counts(spark, invoices, base=f"{invoices}/job", files_per_batch=1)
     assert [tuple(r) for r in counts.collect()] == [(7, 1, 3)]
     assert not [folder for folder, _, _ in os.walk(f"{invoices}/job/progress") if folder.endswith("/state")]
+
+
+def test_control_totals_keep_no_state_between_micro_batches(spark, invoices):
+    totals = S.stream_control_totals(spark, invoices, base=f"{invoices}/job", files_per_batch=1)
+    assert [tuple(r) for r in totals.collect()] == [("EUR", 35, 2)]
+    assert not os.path.exists(f"{invoices}/job/progress/state")
