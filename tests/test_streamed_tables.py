@@ -26,17 +26,21 @@ def _micro_batches(table):
     return len(os.listdir(f"{table}/_published"))
 
 
+def _state_stores(job):
+    return [folder for folder, _, _ in os.walk(job) if folder.endswith("/state")]
+
+
 def test_small_files_are_merged_in_one_micro_batch(spark, invoices):
     latest = S.stream_invoice_latest_upsert(spark, invoices, base=f"{invoices}/job")
     assert {(r["invoice_id"], r["invoice_amount"]) for r in latest.collect()} == {(1, 30), (2, 5)}
-    assert _micro_batches(f"{invoices}/job/changes") == 1
+    assert _micro_batches(f"{invoices}/job/merged/changes") == 1
 
 
 def test_latest_versions_keep_no_state_between_micro_batches(spark, invoices):
     latest = S.stream_invoice_latest_upsert(spark, invoices, base=f"{invoices}/job", files_per_batch=1)
     assert {(r["invoice_id"], r["invoice_amount"]) for r in latest.collect()} == {(1, 30), (2, 5)}
-    assert _micro_batches(f"{invoices}/job/changes") == 4
-    assert not os.path.exists(f"{invoices}/job/progress/state")
+    assert _micro_batches(f"{invoices}/job/merged/changes") == 4
+    assert not _state_stores(f"{invoices}/job")
 
 
 def test_duplicate_counts_keep_no_state_between_micro_batches(spark, invoices):
@@ -44,10 +48,10 @@ def test_duplicate_counts_keep_no_state_between_micro_batches(spark, invoices):
         f"{invoices}/dq_rules.parquet")
     counts = S.stream_invoice_dq_counts(spark, invoices, base=f"{invoices}/job", files_per_batch=1)
     assert [tuple(r) for r in counts.collect()] == [(7, 1, 3)]
-    assert not [folder for folder, _, _ in os.walk(f"{invoices}/job/progress") if folder.endswith("/state")]
+    assert not _state_stores(f"{invoices}/job")
 
 
 def test_control_totals_keep_no_state_between_micro_batches(spark, invoices):
     totals = S.stream_control_totals(spark, invoices, base=f"{invoices}/job", files_per_batch=1)
     assert [tuple(r) for r in totals.collect()] == [("EUR", 35, 2)]
-    assert not os.path.exists(f"{invoices}/job/progress/state")
+    assert not _state_stores(f"{invoices}/job")
