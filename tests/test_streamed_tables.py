@@ -7,6 +7,7 @@ import os
 import pytest
 from tidemark.plans.reconcile_jobs import AMOUNT_COLUMNS
 from tidemark.streaming import jobs as S
+from tidemark.streaming.batches import stream_batch_completion
 
 
 def _day(n):
@@ -55,3 +56,23 @@ def test_control_totals_keep_no_state_between_micro_batches(spark, invoices):
     totals = S.stream_control_totals(spark, invoices, base=f"{invoices}/job", files_per_batch=1)
     assert [tuple(r) for r in totals.collect()] == [("EUR", 35, 2)]
     assert not _state_stores(f"{invoices}/job")
+
+
+@pytest.fixture
+def supplier_lines(spark, tmp_path):
+    """Made-up lines of three announced supplier batches, one file each."""
+    for b in 1, 2, 3:
+        spark.createDataFrame([(b, b, f"key {b}", 1, _day(b), "suppliers", f"N{b}", "Name", "T", "DE", "X", 1.0, True)], (
+            "submission_line_id long, batch_id long, idempotency_key string, line_no int, submitted_at timestamp, object_name string, SupplierNumber string, "
+            "SupplierName string, TaxId string, Country string, SupplierType string, CreditLimit double, Active boolean")).coalesce(1).write.mode(
+            "append").parquet(f"{tmp_path}/load_submissions.parquet")
+        spark.createDataFrame([(b, f"key {b}", "suppliers", 1, _day(b))], (
+            "batch_id long, idempotency_key string, object_name string, line_count int, announced_at timestamp")).coalesce(1).write.mode(
+            "append").parquet(f"{tmp_path}/load_batches.parquet")
+    return str(tmp_path)
+
+
+def test_small_files_of_batches_are_completed_together(spark, supplier_lines):
+    report = stream_batch_completion(spark, supplier_lines, base=f"{supplier_lines}/job")
+    assert {(r["batch_id"], r["status"]) for r in report.collect()} == {(1, "complete"), (2, "complete"), (3, "complete")}
+    assert _micro_batches(f"{supplier_lines}/job/log") == 1
