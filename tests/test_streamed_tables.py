@@ -76,3 +76,9 @@ def test_small_files_of_batches_are_completed_together(spark, supplier_lines):
     report = stream_batch_completion(spark, supplier_lines, base=f"{supplier_lines}/job")
     assert {(r["batch_id"], r["status"]) for r in report.collect()} == {(1, "complete"), (2, "complete"), (3, "complete")}
     assert _micro_batches(f"{supplier_lines}/job/log") == 1
+
+
+def test_small_files_of_suppliers_are_loaded_together(spark, supplier_lines):
+    state = S.stream_supplier_load(spark, supplier_lines, base=f"{supplier_lines}/job")
+    assert {r["SupplierNumber"] for r in state.collect()} == {"N1", "N2", "N3"}
+    assert _micro_batches(f"{supplier_lines}/job/pending") == 1
